@@ -139,9 +139,8 @@ def age_band(age, bands=DEFAULT_AGE_BANDS):
 
 def whole_years(birthday_text, on_date):
     """Whole years from a ``yyyy-MM-dd`` birthday to a date; null if unparsable."""
-    b = F.try_to_date(birthday_text, F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") else \
-        F.to_date(birthday_text, "yyyy-MM-dd")
-    b = F.when(birthday_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), b)
+    b = F.when(birthday_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+               F.try_to_date(birthday_text, "yyyy-MM-dd"))
     return F.floor(F.months_between(on_date, b) / 12).cast("int")
 
 
@@ -195,3 +194,10 @@ def enrich_lines_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     x = as_of_join(x, tm, "tm_id", "id", "env_ts", "", ["tm_name"])
     x = as_of_join(x, c3, "category3_id", "id", "env_ts", "c3_", ["name"])
     return x.withColumnRenamed("c3_name", "category3_name")
+
+
+def copies_per_id(raw: DataFrame, tab: str) -> DataFrame:
+    """``(id, copies)``: how many insert messages of ``tab`` carry each row id."""
+    m = _insert_messages(raw, tab)
+    return (m.select(J.integer(F.col("data"), "$.id").alias("id")).where(F.col("id").isNotNull())
+            .groupBy("id").agg(F.count(F.lit(1)).alias("copies")))
