@@ -55,27 +55,32 @@ def route_batched_feed(raw: DataFrame) -> DataFrame:
     return good.unionByName(bad)
 
 
-def dimension_changes(*raw_feeds: DataFrame) -> DataFrame:
-    """``(tab, id, op, ts, msg_offset, row)``: one row per distinct change body of
-    the six dimensions, placed at the smallest offset of its copies."""
-    parts = []
-    for raw in raw_feeds:
-        p = parse_single_row_envelope(raw, keep=("msg_offset", "body"))
-        parts.append(p.where(
-            F.col("ok") & F.col("tab").isin(DIMENSION_TABLES) & F.col("op").isin(DIMENSION_OPS)
-            & F.col("data_kind").startswith("OBJECT"))
-            .select("body", "msg_offset", "tab", "op", "ts",
-                    J.integer(F.col("data"), "$.id").alias("id"),
-                    F.to_json("data").alias("row"))
+def change_rows(raw: DataFrame) -> DataFrame:
+    """Dimension change messages of one feed, before collapsing copies."""
+    p = parse_single_row_envelope(raw, keep=("msg_offset", "body"))
+    return (p.where(F.col("ok") & F.col("tab").isin(DIMENSION_TABLES)
+                    & F.col("op").isin(DIMENSION_OPS) & F.col("data_kind").startswith("OBJECT"))
+            .select(F.sha2(F.col("body"), 256).alias("body_key"), "msg_offset", "tab", "op", "ts",
+                    J.integer(F.col("data"), "$.id").alias("id"), F.to_json("data").alias("row"))
             .where(F.col("id").isNotNull()))
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    # Identical bodies are one change: keep the smallest offset of the copies.
-    return (allc.groupBy("tab", "id", "body")
+
+
+def dimension_changes(*raw_feeds: DataFrame) -> DataFrame:
+    """``(tab, id, body_key, msg_offset, op, ts, row)``: one row per distinct
+    change body of the six dimensions, placed at the smallest offset of its copies."""
+    allc = change_rows(raw_feeds[0])
+    for raw in raw_feeds[1:]:
+        allc = allc.unionByName(change_rows(raw))
+    return distinct_changes(allc)
+
+
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """Identical bodies are one change, placed at the smallest offset of their
+    copies (bodies are compared through their SHA-256 key, so the shuffle
+    carries a fixed-size key instead of the body text)."""
+    return (changes.groupBy("tab", "id", "body_key")
             .agg(F.min("msg_offset").alias("msg_offset"), F.any_value("op").alias("op"),
-                 F.any_value("ts").alias("ts"), F.any_value("row").alias("row"))
-            .drop("body"))
+                 F.any_value("ts").alias("ts"), F.any_value("row").alias("row")))
 
 
 def dimension_state(changes: DataFrame) -> DataFrame:

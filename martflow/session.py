@@ -33,11 +33,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, keyed tables and lineage cuts all live below it, so on
-    a cluster it must be a shared file system path; it is never invented here.
+    a cluster it must be a shared file system path and is never invented here;
+    only a local-mode session without one gets a local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its work on local disk.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -48,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/martflow/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the configured checkpoint folder; only when none is set (local runs
+    and tests) set ``fallback``. Returns the folder in effect."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return checkpoint_root(spark)

@@ -36,14 +36,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a dataset that may be a single
+    file: the same path written as a one-match glob."""
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a raw table's files (one micro-batch per new file group).
+    """Streaming read of a raw table's files (new files become new micro-batches).
 
-    ``path`` is the table's dataset path (a Parquet file or a folder of files);
-    the declared schema of ``name`` is used so the stream never infers one.
+    ``path`` is the table's dataset path (a Parquet file, a folder of files or
+    a glob); the declared schema of ``name`` is used so the stream never infers one.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))

@@ -3,15 +3,13 @@ import tempfile
 
 import pytest
 
-from martflow.session import build_session
+from martflow.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="martflow-test-"))
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="martflow-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
