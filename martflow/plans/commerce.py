@@ -605,3 +605,32 @@ lc AS (SELECT id, count(*) AS n FROM (SELECT {_sql_int('$.data.id')} AS id FROM
 SELECT p.order_id, p.order_detail_id, (oc.n * lc.n)::BIGINT AS raw_pairs
 FROM ({ORDER_WIDE_WINDOW_JOIN_SQL}) p JOIN oc ON oc.id = p.order_id JOIN lc ON lc.id = p.order_detail_id
 """
+
+MAXWELL_CDC_ROUTE_SQL = f"""
+SELECT msg_offset, 'ODS_' || upper(tab) AS topic, op, ts, data FROM (
+  SELECT msg_offset, json_extract_string(v, '$.table') AS tab, json_extract_string(v, '$.type') AS op,
+         {_sql_int('$.ts')} AS ts, json_extract(v, '$.data')::VARCHAR AS data, json_type(v, '$.data') AS kind
+  FROM (SELECT msg_offset,
+               CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
+        FROM maxwell_log)
+  WHERE v IS NOT NULL)
+WHERE kind = 'OBJECT' AND length(data) > 3
+  AND ((tab IN ('order_info', 'order_detail') AND op = 'insert')
+       OR tab IN ('base_province', 'user_info', 'sku_info', 'spu_info', 'base_trademark', 'base_category3'))
+"""
+
+CANAL_CDC_ROUTE_SQL = """
+SELECT msg_offset, (pos - 1)::INTEGER AS pos, 'ODS_' || upper(tab) AS topic, elem::VARCHAR AS data FROM (
+  SELECT msg_offset, json_extract_string(v, '$.table') AS tab,
+         unnest(json_extract(v, '$.data[*]')) AS elem,
+         generate_subscripts(json_extract(v, '$.data[*]'), 1) AS pos
+  FROM (SELECT msg_offset,
+               CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
+        FROM canal_log)
+  WHERE json_extract_string(v, '$.type') = 'INSERT'
+    AND json_extract_string(v, '$.table') IN ('order_info', 'order_detail')
+    AND coalesce(json_extract(v, '$.isDdl')::VARCHAR, 'false') <> 'true'
+    AND json_type(v, '$.data') = 'ARRAY')
+"""
+
+DIMENSION_UPSERT_SQL = DIMENSION_STATE_SQL

@@ -24,9 +24,34 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _json_canon(text: str):
+    """Parsed-JSON form of a JSON object/array text (key order, spacing and
+    number spelling ignored); None when the text is not JSON."""
+    import json
+
+    try:
+        parsed = json.loads(text, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+    except ValueError:
+        return None
+
+    def canon(x):
+        if isinstance(x, dict):
+            return "{" + ",".join(f"{json.dumps(k)}:{canon(x[k])}" for k in sorted(x)) + "}"
+        if isinstance(x, list):
+            return "[" + ",".join(canon(i) for i in x) + "]"
+        if isinstance(x, decimal.Decimal):
+            return format(x.normalize(), "f")
+        return json.dumps(x)
+
+    return "json:" + canon(parsed)
+
+
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in "{[":
+        c = _json_canon(v)
+        return v if c is None else c
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
