@@ -197,3 +197,28 @@ SELECT 'late', id, NULL::TIMESTAMP, temperature, ts, line_no FROM ({LATENESS_SQL
 """
 
 WORD_COUNT_RUNNING_SQL = f"SELECT word, count FROM ({WORD_COUNT_FILE_SQL}) WHERE word <> ''"
+
+
+def _derby_url(name: str) -> str:
+    import uuid
+
+    return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:12]};create=true"
+
+
+def sensor_sql_upsert(spark: SparkSession, folder: str, url: str | None = None,
+                      work_dir: str | None = None) -> DataFrame:
+    """Latest temperature per sensor in an external SQL table, read back.
+
+    Without ``url`` the table lives in an in-memory Derby database inside the
+    Spark JVM, which only this process can see.
+    """
+    d = _dir(spark, "sensor_sql_upsert", work_dir)
+    url = url or _derby_url("sensors")
+    SJ.run_sql_upsert(spark, table_path(folder, "sensor_log"), url, "sensor_latest",
+                      f"{d}/checkpoint")
+    return spark.read.jdbc(url, "sensor_latest").select("id", "temp")
+
+
+SENSOR_SQL_UPSERT_SQL = f"""
+SELECT id, arg_max(temperature, line_no) AS temp FROM ({READINGS_SQL}) GROUP BY id
+"""
