@@ -201,3 +201,15 @@ def copies_per_id(raw: DataFrame, tab: str) -> DataFrame:
     m = _insert_messages(raw, tab)
     return (m.select(J.integer(F.col("data"), "$.id").alias("id")).where(F.col("id").isNotNull())
             .groupBy("id").agg(F.count(F.lit(1)).alias("copies")))
+
+
+def first_order_flags_against(orders: DataFrame, known_users: DataFrame) -> DataFrame:
+    """First-order flags for a micro-batch of orders: '1' on a user's smallest
+    ``(create_time, id)`` of the batch when the user is not among
+    ``known_users`` (users with orders in earlier batches), else '0'."""
+    flagged = first_order_flags(orders)
+    known = known_users.select("user_id").distinct().withColumn("_known", F.lit(True))
+    out = flagged.join(known, "user_id", "left")
+    return out.withColumn("if_first_order",
+                          F.when(F.col("_known"), F.lit("0")).otherwise(F.col("if_first_order"))
+                          ).drop("_known")

@@ -14,6 +14,8 @@ from martflow.plans.activity import DAILY_DEVICES_SQL, LAUNCH_LOGS_SQL
 from martflow.plans.sensors import (LATENESS_SQL, READINGS_SQL, SENSOR_JUMP_ALERT_SQL,
                                     WINDOW_ALLOWED_LATENESS_SQL)
 from martflow.plans.text import WORD_COUNT_FILE_SQL
+from martflow.plans.commerce import (ORDER_DETAIL_ENRICH_SQL, ORDER_INFO_ENRICH_SQL,
+                                     ORDER_WIDE_BUILD_SQL)
 from martflow.session import new_work_dir
 from martflow.sources.tables import read_table, table_path
 from martflow.streaming import activity_jobs as AJ
@@ -222,3 +224,92 @@ def sensor_sql_upsert(spark: SparkSession, folder: str, url: str | None = None,
 SENSOR_SQL_UPSERT_SQL = f"""
 SELECT id, arg_max(temperature, line_no) AS temp FROM ({READINGS_SQL}) GROUP BY id
 """
+
+
+def _order_pipeline(spark, folder, d, jdbc_url=None):
+    """Run dimension upsert, order and line enrichment and the wide build in order."""
+    from martflow.streaming import order_jobs as OJ
+
+    feed = table_path(folder, "maxwell_log")
+    CJ.run_dimension_upsert(spark, table_path(folder, "dim_bootstrap"), feed, f"{d}/dims",
+                            f"{d}/checkpoint/dims")
+    OJ.run_order_enrich(spark, feed, f"{d}/dims", f"{d}/topics/orders", f"{d}/state/users",
+                        f"{d}/checkpoint/orders")
+    OJ.run_line_enrich(spark, feed, f"{d}/dims", f"{d}/topics/lines", f"{d}/checkpoint/lines")
+    OJ.run_wide_build(spark, f"{d}/topics/orders", f"{d}/topics/lines", f"{d}/wide",
+                      f"{d}/checkpoint/wide", jdbc_url=jdbc_url)
+    return OJ
+
+
+def order_info_enrich_stream(spark: SparkSession, folder: str,
+                             work_dir: str | None = None) -> DataFrame:
+    from martflow.streaming import order_jobs as OJ
+
+    d = _dir(spark, "order_info_enrich", work_dir)
+    feed = table_path(folder, "maxwell_log")
+    CJ.run_dimension_upsert(spark, table_path(folder, "dim_bootstrap"), feed, f"{d}/dims",
+                            f"{d}/checkpoint/dims")
+    OJ.run_order_enrich(spark, feed, f"{d}/dims", f"{d}/topics/orders", f"{d}/state/users",
+                        f"{d}/checkpoint/orders")
+    rows = OJ.read_topic_rows(spark, f"{d}/topics/orders", OJ.ENRICHED_ORDER_FIELDS)
+    return rows.select("id", "user_id", "province_id", "create_time", "create_date",
+                       "create_hour", "final_total_amount", "benefit_reduce_amount",
+                       "original_total_amount", "feight_fee", "if_first_order", "province_name",
+                       "province_area_code", "province_3166_2_code", "user_age_group",
+                       "user_gender")
+
+
+def order_detail_enrich_stream(spark: SparkSession, folder: str,
+                               work_dir: str | None = None) -> DataFrame:
+    from martflow.streaming import order_jobs as OJ
+
+    d = _dir(spark, "order_detail_enrich", work_dir)
+    feed = table_path(folder, "maxwell_log")
+    CJ.run_dimension_upsert(spark, table_path(folder, "dim_bootstrap"), feed, f"{d}/dims",
+                            f"{d}/checkpoint/dims")
+    OJ.run_line_enrich(spark, feed, f"{d}/dims", f"{d}/topics/lines", f"{d}/checkpoint/lines")
+    return OJ.read_topic_rows(spark, f"{d}/topics/lines", OJ.ENRICHED_LINE_FIELDS)
+
+
+def order_wide_build_stream(spark: SparkSession, folder: str,
+                            work_dir: str | None = None) -> DataFrame:
+    d = _dir(spark, "order_wide_build", work_dir)
+    OJ = _order_pipeline(spark, folder, d)
+    return OJ.read_wide(spark, f"{d}/wide")
+
+
+def order_wide_sql_append(spark: SparkSession, folder: str, url: str | None = None,
+                          work_dir: str | None = None) -> DataFrame:
+    """The wide rows delivered to an external SQL table, read back. Without
+    ``url`` an in-memory Derby database inside the Spark JVM is used."""
+    d = _dir(spark, "order_wide_sql_append", work_dir)
+    url = url or _derby_url("wide")
+    _order_pipeline(spark, folder, d, jdbc_url=url)
+    return spark.read.jdbc(url, "order_wide").select(
+        "order_detail_id", "order_id", "dt", "final_detail_amount")
+
+
+ORDER_WIDE_SQL_APPEND_SQL = f"""
+SELECT order_detail_id, order_id, dt, final_detail_amount FROM ({ORDER_WIDE_BUILD_SQL})
+"""
+ORDER_INFO_ENRICH_STREAM_SQL = ORDER_INFO_ENRICH_SQL
+ORDER_DETAIL_ENRICH_STREAM_SQL = ORDER_DETAIL_ENRICH_SQL
+ORDER_WIDE_BUILD_STREAM_SQL = ORDER_WIDE_BUILD_SQL
+
+
+def user_consumed_state_stream(spark: SparkSession, folder: str,
+                               work_dir: str | None = None) -> DataFrame:
+    """The customer state maintained by the order stream job, read back."""
+    from pyspark.sql import functions as F
+
+    from martflow.streaming import order_jobs as OJ
+    from martflow.streaming.sinks import read_batches
+
+    d = _dir(spark, "user_consumed_state", work_dir)
+    feed = table_path(folder, "maxwell_log")
+    CJ.run_dimension_upsert(spark, table_path(folder, "dim_bootstrap"), feed, f"{d}/dims",
+                            f"{d}/checkpoint/dims")
+    OJ.run_order_enrich(spark, feed, f"{d}/dims", f"{d}/topics/orders", f"{d}/state/users",
+                        f"{d}/checkpoint/orders")
+    users = read_batches(spark, f"{d}/state/users", "user_id bigint")
+    return users.select("user_id", F.lit("1").alias("if_consumed"))
