@@ -182,3 +182,33 @@ SELECT msg_offset, mid, uid, ar, ch, vc, os, md, ba, ts, is_start, page_id,
        coalesce(length(mid) > 0 AND ts IS NOT NULL, false) AS ok
 FROM f
 """
+
+DAU_BY_PROVINCE_SQL = f"""
+WITH p AS (
+  SELECT id, json_extract_string(row, '$.name') AS name, json_extract_string(row, '$.area_code') AS area_code
+  FROM (SELECT tab, id, op, row, ts, msg_offset FROM (
+          SELECT tab, id, body, min(msg_offset) AS msg_offset, any_value(op) AS op, any_value(ts) AS ts,
+                 any_value(row) AS row
+          FROM (SELECT msg_offset, body, json_extract_string(v, '$.table') AS tab,
+                       json_extract_string(v, '$.type') AS op,
+                       CASE WHEN json_type(v, '$.ts') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.ts')::VARCHAR AS BIGINT)
+                            WHEN json_type(v, '$.ts') = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.ts'), '[0-9]+')
+                            THEN TRY_CAST(json_extract_string(v, '$.ts') AS BIGINT) END AS ts,
+                       CASE WHEN json_type(v, '$.data.id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.data.id')::VARCHAR AS BIGINT)
+                            WHEN json_type(v, '$.data.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.data.id'), '[0-9]+')
+                            THEN TRY_CAST(json_extract_string(v, '$.data.id') AS BIGINT) END AS id,
+                       json_extract(v, '$.data')::VARCHAR AS row
+                FROM (SELECT msg_offset, body,
+                             CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
+                      FROM (SELECT msg_offset, body FROM dim_bootstrap UNION ALL SELECT msg_offset, body FROM maxwell_log))
+                WHERE json_type(v, '$.data') = 'OBJECT')
+          WHERE tab = 'base_province' AND op IN ('insert', 'update', 'delete', 'bootstrap-insert') AND id IS NOT NULL
+          GROUP BY tab, id, body)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, msg_offset DESC) = 1)
+  WHERE op <> 'delete'),
+c AS (SELECT area_code, arg_min(id, id) AS province_id, arg_min(name, id) AS province_name
+      FROM p WHERE area_code IS NOT NULL GROUP BY area_code)
+SELECT d.dt, c.province_id, c.province_name, count(*)::BIGINT AS dau
+FROM ({DAILY_DEVICES_SQL}) d LEFT JOIN c ON c.area_code = d.ar
+GROUP BY d.dt, c.province_id, c.province_name
+"""
