@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
+from martflow.operators.barrier import compute_once
 
 COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc", "os", "md", "ba"]
 
@@ -37,7 +38,7 @@ def parse_app_log(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> Da
     ]
     parsed = staged.select(*cols)
     ok = F.coalesce((F.length("mid") > 0) & F.col("ts").isNotNull(), F.lit(False))
-    return parsed.withColumn("ok", ok)
+    return compute_once(parsed.withColumn("ok", ok))
 
 
 def is_json_object(body: Column) -> Column:

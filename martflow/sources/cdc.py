@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
+from martflow.operators.barrier import compute_once
 
 
 def parse_single_row_envelope(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
@@ -22,7 +23,7 @@ def parse_single_row_envelope(raw: DataFrame, keep: tuple[str, ...] = ("msg_offs
     """
     v = J.json_object(F.col("body"))
     staged = raw.select(*keep, v.alias("_v"))
-    return staged.select(
+    return compute_once(staged.select(
         *keep,
         F.col("_v").isNotNull().alias("ok"),
         J.field(F.col("_v"), "$.table").alias("tab"),
@@ -30,14 +31,14 @@ def parse_single_row_envelope(raw: DataFrame, keep: tuple[str, ...] = ("msg_offs
         J.integer(F.col("_v"), "$.ts").alias("ts"),
         J.field_kind(F.col("_v"), "$.data").alias("data_kind"),
         F.try_variant_get(F.col("_v"), "$.data", "variant").alias("data"),
-    )
+    ))
 
 
 def parse_batched_envelope(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """``keep + (ok, tab, op, is_ddl, ts, rows)`` with ``rows`` an array of VARIANT rows."""
     v = J.json_object(F.col("body"))
     staged = raw.select(*keep, v.alias("_v"))
-    return staged.select(
+    return compute_once(staged.select(
         *keep,
         F.col("_v").isNotNull().alias("ok"),
         J.field(F.col("_v"), "$.table").alias("tab"),
@@ -45,4 +46,4 @@ def parse_batched_envelope(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset"
         J.field(F.col("_v"), "$.isDdl", "boolean").alias("is_ddl"),
         J.integer(F.col("_v"), "$.ts").alias("ts"),
         F.try_variant_get(F.col("_v"), "$.data", "array<variant>").alias("rows"),
-    )
+    ))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.barrier import compute_once
+
 READING_COLUMNS = ["line_no", "id", "ts", "temperature"]
 
 # A number as the reading format allows it: optional minus, digits, optional fraction.
@@ -29,12 +31,12 @@ def parse_sensor_lines(raw: DataFrame, keep: tuple[str, ...] = ("line_no",)) ->
     ok = F.coalesce(ok, F.lit(False))
     staged = raw.select(*keep, "line", id_.alias("_id"), ts.alias("_ts"), temp.alias("_t"),
                         ok.alias("ok"))
-    return staged.select(
+    return compute_once(staged.select(
         *keep, "line",
         F.when(F.col("ok"), F.col("_id")).alias("id"),
         F.when(F.col("ok"), F.col("_ts")).alias("ts"),
         F.when(F.col("ok"), F.col("_t")).alias("temperature"),
-        "ok")
+        "ok"))
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:

@@ -31,9 +31,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one raw table."""
-    return spark.read.parquet(table_path(folder, name))
+# Unique key of each raw table, used to spread a table that arrives in too few splits.
+TABLE_KEYS = {
+    "app_log": "msg_offset", "maxwell_log": "msg_offset", "canal_log": "msg_offset",
+    "dim_bootstrap": "msg_offset", "sensor_log": "line_no", "word_lines": "line_id",
+    "search_docs": "doc_key",
+}
+
+
+def read_table(spark: SparkSession, folder: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Batch read of one raw table.
+
+    Parsing JSON or CSV bodies dominates the cost of most jobs, so a table that
+    comes in fewer input splits than the cluster has cores (one large file, or
+    a file with a single row group) is hash-spread on its unique key first. A
+    large table already arrives in many splits and is read as it is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    key = TABLE_KEYS.get(name)
+    if key is None:
+        return df
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target, key)
+    return df
 
 
 def stream_path(path: str) -> str:
