@@ -50,11 +50,15 @@ def read_table(spark: SparkSession, folder: str, name: str,
     """
     df = spark.read.parquet(table_path(folder, name))
     key = TABLE_KEYS.get(name)
-    if key is None:
-        return df
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    return df if key is None else spread(df, key, min_partitions)
+
+
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread a batch DataFrame on ``key`` when it has fewer partitions than
+    the cluster has cores; otherwise return it unchanged."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target, key)
+        return df.repartition(target, key)
     return df
 
 

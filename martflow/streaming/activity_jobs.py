@@ -39,8 +39,9 @@ def run_applog_router(spark: SparkSession, source: str, out: str, checkpoint: st
 
     sink = multi_output(topics, archive)
     if available_now:
-        return runner.run_available(stream, checkpoint, sink, "applog_router")
-    return runner.start(stream, checkpoint, sink, "applog_router")
+        return runner.run_available(stream, checkpoint, sink, "applog_router",
+                     spread_key="msg_offset")
+    return runner.start(stream, checkpoint, sink, "applog_router", spread_key="msg_offset")
 
 
 def read_routed(spark: SparkSession, out: str) -> DataFrame:
@@ -84,8 +85,9 @@ def run_daily_devices(spark: SparkSession, source: str, table: str, checkpoint:
         write_batch(cand, batch_id, table, ["dt"])
 
     if available_now:
-        return runner.run_available(stream, checkpoint, sink, "daily_devices")
-    return runner.start(stream, checkpoint, sink, "daily_devices")
+        return runner.run_available(stream, checkpoint, sink, "daily_devices",
+                     spread_key="msg_offset")
+    return runner.start(stream, checkpoint, sink, "daily_devices", spread_key="msg_offset")
 
 
 def read_daily_devices(spark: SparkSession, table: str, day: str | None = None) -> DataFrame:

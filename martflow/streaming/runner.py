@@ -7,17 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martflow.sources.tables import spread
+
 
 def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
           name: str | None = None, available_now: bool = False,
-          interval: str = "5 seconds", output_mode: str = "append") -> StreamingQuery:
+          interval: str = "5 seconds", output_mode: str = "append",
+          spread_key: str | None = None) -> StreamingQuery:
     """Start ``stream`` into the ``foreachBatch`` function ``sink``.
 
     ``available_now`` processes everything present and stops (backfills and
     tests); otherwise the query runs continuously with the given trigger
     interval. Progress lives in ``checkpoint``, so a restart resumes where the
-    last committed batch ended.
+    last committed batch ended. With ``spread_key``, a micro-batch that arrives
+    in fewer partitions than the cluster has cores is hash-spread on that key
+    before the sink parses it.
     """
+    if spread_key is not None:
+        inner = sink
+
+        def sink(df: DataFrame, batch_id: int) -> None:
+            inner(spread(df, spread_key), batch_id)
+
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.outputMode(output_mode)
     if name:
@@ -27,7 +38,9 @@ def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], N
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                  name: str | None = None, output_mode: str = "append") -> None:
+                  name: str | None = None, output_mode: str = "append",
+                  spread_key: str | None = None) -> None:
     """Process all input available now, then return."""
-    q = start(stream, checkpoint, sink, name, available_now=True, output_mode=output_mode)
+    q = start(stream, checkpoint, sink, name, available_now=True, output_mode=output_mode,
+              spread_key=spread_key)
     q.awaitTermination()
