@@ -212,3 +212,8 @@ SELECT d.dt, c.province_id, c.province_name, count(*)::BIGINT AS dau
 FROM ({DAILY_DEVICES_SQL}) d LEFT JOIN c ON c.area_code = d.ar
 GROUP BY d.dt, c.province_id, c.province_name
 """
+
+APPLOG_QUARANTINE_SQL = f"""
+SELECT a.msg_offset, a.body FROM app_log a
+JOIN ({APPLOG_PARSE_SQL}) p ON p.msg_offset = a.msg_offset WHERE NOT p.ok
+"""

@@ -634,3 +634,51 @@ SELECT msg_offset, (pos - 1)::INTEGER AS pos, 'ODS_' || upper(tab) AS topic, ele
 """
 
 DIMENSION_UPSERT_SQL = DIMENSION_STATE_SQL
+
+
+def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and line insert messages without a usable integer id (quarantine)."""
+    raw = _maxwell(spark, folder)
+    return (O.order_quarantine(raw).withColumn("tab", F.lit("order_info"))
+            .unionByName(O.line_quarantine(raw).withColumn("tab", F.lit("order_detail"))))
+
+
+def order_status_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest status of every captured order from its insert and update changes.
+
+    ``(id, order_status, status_ts, changes)``: the status of the change with
+    the largest ``(envelope ts, msg_offset)``, its time, and how many distinct
+    ``(time, status)`` changes the order had (redelivered copies count once).
+    Partial aggregation per task keeps a busy order cheap.
+    """
+    from martflow.functions import json as J
+    from martflow.sources.cdc import parse_single_row_envelope
+
+    p = parse_single_row_envelope(_maxwell(spark, folder))
+    changes = p.where(F.col("ok") & (F.col("tab") == "order_info")
+                      & F.col("op").isin("insert", "update", "bootstrap-insert")
+                      & F.col("data_kind").startswith("OBJECT")).select(
+        "msg_offset", "ts", J.integer(F.col("data"), "$.id").alias("id"),
+        J.field(F.col("data"), "$.order_status").alias("order_status"))
+    latest = F.max_by(F.struct("order_status", "ts"), F.struct("ts", "msg_offset"))
+    return (changes.where(F.col("id").isNotNull()).groupBy("id")
+            .agg(latest.alias("l"), F.count_distinct("ts", "order_status").alias("changes"))
+            .select("id", "l.order_status", F.col("l.ts").alias("status_ts"), "changes"))
+
+
+ORDER_STATUS_LATEST_SQL = f"""
+SELECT id, arg_max(order_status, [coalesce(ts, -1), msg_offset]) AS order_status,
+       arg_max(ts, [coalesce(ts, -1), msg_offset]) AS status_ts,
+       count(DISTINCT (ts, order_status))::BIGINT AS changes
+FROM (
+  SELECT msg_offset, {_sql_int('$.ts')} AS ts, {_sql_int('$.data.id')} AS id,
+         json_extract_string(v, '$.data.order_status') AS order_status
+  FROM (SELECT msg_offset,
+               CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
+        FROM maxwell_log)
+  WHERE json_extract_string(v, '$.table') = 'order_info'
+    AND json_extract_string(v, '$.type') IN ('insert', 'update', 'bootstrap-insert')
+    AND json_type(v, '$.data') = 'OBJECT')
+WHERE id IS NOT NULL
+GROUP BY id
+"""

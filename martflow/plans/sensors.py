@@ -211,3 +211,8 @@ FROM ({LATENESS_SQL}) WHERE class <> 'too_late' GROUP BY id, window_start
 WINDOW_LATE_SIDE_OUTPUT_SQL = f"""
 SELECT line_no, id, temperature, ts FROM ({LATENESS_SQL}) WHERE class = 'too_late'
 """
+
+SENSOR_QUARANTINE_SQL = f"""
+SELECT s.line_no, s.line FROM sensor_log s
+JOIN ({SENSOR_CSV_INGEST_SQL}) p ON p.line_no = s.line_no WHERE NOT p.ok
+"""
