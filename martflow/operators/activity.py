@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions import clock
 from martflow.functions import json as J
+from martflow.operators.joins import small_side
 from martflow.sources.applog import launch_logs
 
 STARTUP_TOPIC = "startup"
@@ -138,8 +139,8 @@ def dau_by_province(devices: DataFrame, provinces: DataFrame) -> DataFrame:
     the group with both null.
 
     ``provinces`` is the current province dimension ``(id, name, area_code)``;
-    it has one row per province, so after collapsing it to one row per area code
-    it is broadcast to the scan of the device rows.
+    collapsed to one row per area code it is broadcast to the scan of the
+    device rows once its size is proven small.
     """
     by_code = (provinces.where(F.col("area_code").isNotNull())
                .groupBy("area_code")
@@ -147,7 +148,8 @@ def dau_by_province(devices: DataFrame, provinces: DataFrame) -> DataFrame:
                                       F.col("name").alias("province_name")),
                              F.col("id")).alias("p"))
                .select("area_code", "p.province_id", "p.province_name"))
-    joined = devices.join(F.broadcast(by_code), devices["ar"] == by_code["area_code"], "left")
+    by_code = small_side(by_code)
+    joined = devices.join(by_code, devices["ar"] == by_code["area_code"], "left")
     return joined.groupBy("dt", "province_id", "province_name").agg(
         F.count(F.lit(1)).alias("dau"))
 
