@@ -165,3 +165,17 @@ def test_replay_positions_deliver_each_row_once(spark, small_dir, work):
 def test_order_streams_match_batch(spark, small_dir, work):
     got = PS.order_wide_build_stream(spark, small_dir, work_dir=work)
     assert rows(got) == rows(PC.order_wide_rows(spark, small_dir))
+
+
+def test_rise_alert_timers_stream(spark, small_dir, work):
+    staged, readings = _sensor_parts(spark, small_dir, work, 3)
+    SJ.run_rise_alerts(spark, staged, f"{work}/out", f"{work}/ck", delay="10 minutes",
+                       max_files_per_trigger=1)
+    got = set(rows(SJ.read_rise_alerts(spark, f"{work}/out")))
+    want = set(rows(W.sustained_rise_alerts(readings)))
+    watermark = readings.agg(F.max("ts")).collect()[0][0] - 600
+    # Every alert the stream gives is right; every alert due by the final
+    # watermark has been given (later ones wait for more input).
+    assert got <= want
+    assert {a for a in want if a[2] <= watermark} <= got
+    assert len(got) > 0
