@@ -179,3 +179,39 @@ def test_rise_alert_timers_stream(spark, small_dir, work):
     assert got <= want
     assert {a for a in want if a[2] <= watermark} <= got
     assert len(got) > 0
+
+
+@pytest.mark.parametrize("stamp", ["first", "own"])
+def test_running_min_stream_equals_batch(spark, small_dir, work, stamp):
+    staged, readings = _sensor_parts(spark, small_dir, work)
+    SJ.run_running_min(spark, staged, f"{work}/out", f"{work}/ck", stamp,
+                       max_files_per_trigger=1)
+    batch = S.running_min_first_ts(readings) if stamp == "first" else S.running_min_own_ts(readings)
+    assert rows(SJ.read_running_min(spark, f"{work}/out")) == rows(batch)
+
+
+def test_keyed_profile_stream_equals_batch(spark, small_dir, work):
+    staged, readings = _sensor_parts(spark, small_dir, work)
+    SJ.run_keyed_profile(spark, staged, f"{work}/store", f"{work}/ck", max_files_per_trigger=1)
+    assert rows(SJ.read_keyed_profile(spark, f"{work}/store")) == rows(S.keyed_profile(readings))
+
+
+@pytest.mark.parametrize("kind", ["tumbling", "sliding", "session"])
+def test_event_time_window_streams(spark, odd_dir, work, kind):
+    # The odd tables' run is long enough for the 10-minute watermark to close windows.
+    staged, readings = _sensor_parts(spark, odd_dir, work)
+    SJ.run_event_time_windows(spark, staged, f"{work}/out", f"{work}/ck", kind=kind,
+                              length_s=15 if kind == "sliding" else 5,
+                              slide_s=5 if kind == "sliding" else None,
+                              max_files_per_trigger=1)
+    got = set(rows(SJ.read_event_time_windows(spark, f"{work}/out")))
+    if kind == "session":
+        batch = W.session_min(readings)
+    elif kind == "sliding":
+        batch = W.sliding_min(readings)
+    else:
+        batch = W.tumbling_min(readings)
+    want = set(rows(batch))
+    # Windows are emitted once the watermark passes their end; all emitted ones
+    # equal the batch result (no reading is later than the 10-minute delay).
+    assert got and got <= want
