@@ -38,3 +38,13 @@ def test_search_tokens(spark):
 @pytest.mark.parametrize("name", ["word_count_file", "word_lines_nonempty", "movie_search_page"])
 def test_matches_sql(spark, odd_dir, name):
     assert_same(getattr(P, name)(spark, odd_dir), odd_dir, getattr(P, name.upper() + "_SQL"))
+
+
+def test_text_file_source(spark, tmp_path):
+    from martflow.sources.text import read_text_lines
+
+    p = tmp_path / "words.txt"
+    p.write_text("hello world\n\nhello  spark\n")
+    df = read_text_lines(spark, str(p))
+    got = {r.word: r["count"] for r in T.word_counts(df).collect()}
+    assert got == {"hello": 2, "world": 1, "": 2, "spark": 1}
