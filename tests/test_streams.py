@@ -215,3 +215,24 @@ def test_event_time_window_streams(spark, odd_dir, work, kind):
     # Windows are emitted once the watermark passes their end; all emitted ones
     # equal the batch result (no reading is later than the 10-minute delay).
     assert got and got <= want
+
+
+def test_order_chain_with_incremental_arrival(spark, small_dir, work):
+    """The feed arrives in four parts; after each part every job of the chain
+    runs over what is new, and the join carries its buffers in the checkpoint."""
+    from martflow.streaming import order_jobs as OJ
+
+    parts = split_table(table_path(small_dir, "maxwell_log"), f"{work}/all", 4, "msg_offset")
+    staged = f"{work}/in"
+    os.makedirs(staged)
+    boot = table_path(small_dir, "dim_bootstrap")
+    for p in parts:
+        os.link(p, os.path.join(staged, os.path.basename(p)))
+        CJ.run_dimension_upsert(spark, boot, staged, f"{work}/dims", f"{work}/ck/dims")
+        OJ.run_order_enrich(spark, staged, f"{work}/dims", f"{work}/topics/orders",
+                            f"{work}/state/users", f"{work}/ck/orders")
+        OJ.run_line_enrich(spark, staged, f"{work}/dims", f"{work}/topics/lines",
+                           f"{work}/ck/lines")
+        OJ.run_wide_build(spark, f"{work}/topics/orders", f"{work}/topics/lines",
+                          f"{work}/wide", f"{work}/ck/wide")
+    assert rows(OJ.read_wide(spark, f"{work}/wide")) == rows(PC.order_wide_rows(spark, small_dir))
