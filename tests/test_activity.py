@@ -1,4 +1,8 @@
-"""App-log parsing, routing, first launch per day and the device reports."""
+"""App-log parsing, routing, first launch per day and the device reports.
+
+The rows these tests build (log bodies, change messages, torn or malformed
+bodies and lines, readings, titles) are made up for the tests.
+"""
 
 import json
 

@@ -1,4 +1,8 @@
-"""Change-feed routing, dimensions, order flags, enrichment and payment allocation."""
+"""Change-feed routing, dimensions, order flags, enrichment and payment allocation.
+
+The rows these tests build (log bodies, change messages, torn or malformed
+bodies and lines, readings, titles) are made up for the tests.
+"""
 
 import json
 from decimal import Decimal

@@ -1,4 +1,8 @@
-"""Sensor parsing, per-sensor scans, windows, lateness classes and rise alerts."""
+"""Sensor parsing, per-sensor scans, windows, lateness classes and rise alerts.
+
+The rows these tests build (log bodies, change messages, torn or malformed
+bodies and lines, readings, titles) are made up for the tests.
+"""
 
 import datetime as dt
 import math

@@ -1,4 +1,8 @@
-"""Word counts and the title search page."""
+"""Word counts and the title search page.
+
+The rows these tests build (log bodies, change messages, torn or malformed
+bodies and lines, readings, titles) are made up for the tests.
+"""
 
 import pytest
 
