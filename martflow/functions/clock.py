@@ -35,16 +35,28 @@ def wall_clock_of_instant(instant: Column, zone: str = "UTC") -> Column:
     return _in_zone(F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz()), zone)
 
 
+# Parts of a wall clock are cut from its text form ``yyyy-MM-dd HH:mm:ss``:
+# formatting a TIMESTAMP_NTZ with a pattern goes through the session zone and
+# would move wall clocks that fall in a daylight-saving gap of that zone.
+
 def day_text(wall: Column) -> Column:
-    return F.date_format(wall, "yyyy-MM-dd")
+    """yyyy-MM-dd of a TIMESTAMP_NTZ wall clock."""
+    return F.substring(wall.cast("string"), 1, 10)
 
 
 def hour_text(wall: Column) -> Column:
-    return F.date_format(wall, "HH")
+    """HH of a TIMESTAMP_NTZ wall clock."""
+    return F.substring(wall.cast("string"), 12, 2)
 
 
 def minute_text(wall: Column) -> Column:
-    return F.date_format(wall, "mm")
+    """mm of a TIMESTAMP_NTZ wall clock."""
+    return F.substring(wall.cast("string"), 15, 2)
+
+
+def hour_bucket_text(wall: Column) -> Column:
+    """yyyy-MM-dd--HH of a TIMESTAMP_NTZ wall clock."""
+    return F.concat(day_text(wall), F.lit("--"), hour_text(wall))
 
 
 SHOP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -124,3 +124,15 @@ def test_approx_dau_within_three_percent(spark, odd_dir):
     assert set(exact) == set(approx)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.03 * n
+
+
+def test_parts_ignore_the_session_zone(spark):
+    # 2026-03-08 02:34 UTC lies in New York's daylight-saving gap.
+    bodies = [_body(ts=1772937284147, start={})]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = A.daily_devices(_log(spark, bodies)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.dt, r.hr, r.mi) == ("2026-03-08", "02", "34")
