@@ -138,10 +138,17 @@ def age_band(age, bands=DEFAULT_AGE_BANDS):
 
 
 def whole_years(birthday_text, on_date):
-    """Whole years from a ``yyyy-MM-dd`` birthday to a date; null if unparsable."""
+    """Whole years from a ``yyyy-MM-dd`` birthday to a date; null if unparsable.
+
+    Computed from calendar fields (a year is complete on the birthday's month
+    and day), so no time zone or month-length rounding is involved.
+    """
     b = F.when(birthday_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                F.try_to_date(birthday_text, "yyyy-MM-dd"))
-    return F.floor(F.months_between(on_date, b) / 12).cast("int")
+    before_birthday = ((F.month(on_date) < F.month(b))
+                       | ((F.month(on_date) == F.month(b))
+                          & (F.dayofmonth(on_date) < F.dayofmonth(b))))
+    return (F.year(on_date) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
 def province_columns(orders: DataFrame, provinces: DataFrame) -> DataFrame:
