@@ -220,3 +220,27 @@ def first_order_flags_against(orders: DataFrame, known_users: DataFrame) -> Data
     return out.withColumn("if_first_order",
                           F.when(F.col("_known"), F.lit("0")).otherwise(F.col("if_first_order"))
                           ).drop("_known")
+
+
+def order_rows(raw: DataFrame) -> DataFrame:
+    """Typed order inserts, one row per message copy (no grouping, so it also
+    serves streams); see :func:`typed_orders` for one row per id."""
+    m = _insert_messages(raw, "order_info")
+    d = F.col("data")
+    return m.select(
+        "msg_offset", F.col("ts").alias("env_ts"), J.integer(d, "$.id").alias("id"),
+        J.integer(d, "$.user_id").alias("user_id"),
+        clock.shop_time(J.field(d, "$.create_time")).alias("create_time"),
+    ).where(F.col("id").isNotNull())
+
+
+def line_rows(raw: DataFrame) -> DataFrame:
+    """Typed order-line inserts, one row per message copy."""
+    m = _insert_messages(raw, "order_detail")
+    d = F.col("data")
+    return m.select(
+        "msg_offset", F.col("ts").alias("env_ts"), J.integer(d, "$.id").alias("id"),
+        J.integer(d, "$.order_id").alias("order_id"), J.integer(d, "$.sku_id").alias("sku_id"),
+        J.integer(d, "$.sku_num").alias("sku_num"),
+        clock.shop_time(J.field(d, "$.create_time")).alias("create_time"),
+    ).where(F.col("id").isNotNull())

@@ -313,3 +313,20 @@ def user_consumed_state_stream(spark: SparkSession, folder: str,
                         f"{d}/checkpoint/orders")
     users = read_batches(spark, f"{d}/state/users", "user_id bigint")
     return users.select("user_id", F.lit("1").alias("if_consumed"))
+
+
+def order_wide_window_join_stream(spark: SparkSession, folder: str, reach_seconds: float = 15.0,
+                                  work_dir: str | None = None) -> DataFrame:
+    """Order/line pairs within the reach, joined as two streams and read back."""
+    from martflow.streaming import join_jobs as JJ
+
+    d = _dir(spark, "order_pair_join", work_dir)
+    JJ.run_pair_join(spark, table_path(folder, "maxwell_log"), f"{d}/out", f"{d}/checkpoint",
+                     reach_seconds)
+    return JJ.read_pairs(spark, f"{d}/out")
+
+
+def order_wide_buffered_join_stream(spark: SparkSession, folder: str,
+                                    work_dir: str | None = None) -> DataFrame:
+    """As the window join with each side buffered for 600 seconds of event time."""
+    return order_wide_window_join_stream(spark, folder, 600.0, work_dir)

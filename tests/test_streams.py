@@ -236,3 +236,14 @@ def test_order_chain_with_incremental_arrival(spark, small_dir, work):
         OJ.run_wide_build(spark, f"{work}/topics/orders", f"{work}/topics/lines",
                           f"{work}/wide", f"{work}/ck/wide")
     assert rows(OJ.read_wide(spark, f"{work}/wide")) == rows(PC.order_wide_rows(spark, small_dir))
+
+
+@pytest.mark.parametrize("reach", [15.0, 600.0])
+def test_pair_join_stream_equals_batch(spark, small_dir, work, reach):
+    from martflow.streaming import join_jobs as JJ
+
+    staged = os.path.join(work, "in")
+    split_table(table_path(small_dir, "maxwell_log"), staged, 3, "msg_offset")
+    JJ.run_pair_join(spark, staged, f"{work}/out", f"{work}/ck", reach, max_files_per_trigger=1)
+    want = PC.order_wide_window_join(spark, small_dir, reach)
+    assert rows(JJ.read_pairs(spark, f"{work}/out")) == rows(want)
