@@ -40,19 +40,27 @@ def sliding_min(readings: DataFrame, length_s: int = 15, slide_s: int = 5) -> Da
                     F.col("w.end").alias("window_end"), "min_temperature", "ts")
 
 
-def session_min(readings: DataFrame, gap_s: int = 10) -> DataFrame:
+def session_min(readings: DataFrame, gap_s: int = 10, chunk_s: int = 1 << 16) -> DataFrame:
     """Per sensor session (a new one after strictly more than ``gap_s`` seconds
     without readings): ``[first ts, last ts + gap)``, min temperature, ts of
     the last-arrived reading.
 
-    Spark's session windows merge rows whose gap is at most the gap
-    (sessions that touch), and the batch plan merges sessions inside each
-    task before the shuffle, so a busy sensor reaches the shuffle as sessions,
-    not as raw readings.
+    Session starts are found from each reading's previous time (by ``ts``,
+    then ``line_no``) and numbered by a running count; both are chunked scans
+    over ranges of event time, so a sensor with a large share of the readings
+    is still split across tasks. The per-session aggregate then combines
+    partially before its shuffle.
     """
-    r = _window_min(_event_time(readings), F.session_window("_et", f"{gap_s} seconds"))
-    return r.select("id", F.col("w.start").alias("session_start"),
-                    F.col("w.end").alias("session_end"), "min_temperature", "ts")
+    r = scan.previous_value(readings, ["id"], ["ts", "line_no"], "ts", "_prev_ts", "ts", chunk_s)
+    r = r.withColumn("_starts", (F.col("_prev_ts").isNull()
+                                 | (F.col("ts") - F.col("_prev_ts") > F.lit(gap_s))).cast("long"))
+    r = scan.running_sum(r, ["id"], ["ts", "line_no"], "_starts", "_session", "ts", chunk_s)
+    g = r.groupBy("id", "_session").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.min("temperature").alias("min_temperature"), F.max_by("ts", "line_no").alias("ts"))
+    return g.select("id", F.timestamp_seconds("_first").alias("session_start"),
+                    F.timestamp_seconds(F.col("_last") + F.lit(gap_s)).alias("session_end"),
+                    "min_temperature", "ts")
 
 
 def count_window_min(readings: DataFrame, n: int = 10,

@@ -144,6 +144,9 @@ def test_chunked_scans_match_single_window(spark, small_dir):
     a = sorted(tuple(r) for r in W.count_window_min(readings, 10).collect())
     b = sorted(tuple(r) for r in W.count_window_min(readings, 10, chunk=3).collect())
     assert a == b
+    e = sorted(tuple(r) for r in W.session_min(readings).collect())
+    f = sorted(tuple(r) for r in W.session_min(readings, chunk_s=13).collect())
+    assert e == f
     c = sorted(tuple(r) for r in W.lateness_classes(readings).collect())
     d = sorted(tuple(r) for r in W.lateness_classes(readings, chunk=4).collect())
     assert c == d
