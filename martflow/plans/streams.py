@@ -330,3 +330,12 @@ def order_wide_buffered_join_stream(spark: SparkSession, folder: str,
                                     work_dir: str | None = None) -> DataFrame:
     """As the window join with each side buffered for 600 seconds of event time."""
     return order_wide_window_join_stream(spark, folder, 600.0, work_dir)
+
+
+def sensor_side_output_split_stream(spark: SparkSession, folder: str, threshold: float = 30.0,
+                                    work_dir: str | None = None) -> DataFrame:
+    """Main and side outputs of the split job, read back as one table."""
+    d = _dir(spark, "sensor_side_output_split", work_dir)
+    SJ.run_side_output_split(spark, table_path(folder, "sensor_log"), f"{d}/out",
+                             f"{d}/checkpoint", threshold)
+    return SJ.read_side_output_split(spark, f"{d}/out")
