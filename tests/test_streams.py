@@ -26,7 +26,9 @@ from martflow.streaming import text_jobs as TJ
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Rows as tuples in a fixed order (nulls sort last in each column)."""
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda t: tuple((v is None, v) for v in t))
 
 
 def split_table(src: str, dest: str, parts: int, order: str) -> list[str]:
@@ -247,3 +249,17 @@ def test_pair_join_stream_equals_batch(spark, small_dir, work, reach):
     JJ.run_pair_join(spark, staged, f"{work}/out", f"{work}/ck", reach, max_files_per_trigger=1)
     want = PC.order_wide_window_join(spark, small_dir, reach)
     assert rows(JJ.read_pairs(spark, f"{work}/out")) == rows(want)
+
+
+def test_backfill_replaces_only_its_days(spark, small_dir, work):
+    from martflow.plans import backfill as B
+
+    table = f"{work}/daily"
+    B.backfill_daily_devices(spark, small_dir, table)
+    full = rows(B.read_day_table(spark, table, B.DAILY_DEVICE_SCHEMA))
+    days = sorted({r[0] for r in full})
+    # Rewriting one day leaves the other days' files alone and the table equal.
+    B.backfill_daily_devices(spark, small_dir, table, days=days[:1])
+    assert rows(B.read_day_table(spark, table, B.DAILY_DEVICE_SCHEMA)) == full
+    want = A.daily_devices(read_table(spark, small_dir, "app_log")).select(*A.DAILY_DEVICE_COLUMNS)
+    assert full == rows(want)
