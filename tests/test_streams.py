@@ -256,10 +256,11 @@ def test_backfill_replaces_only_its_days(spark, small_dir, work):
 
     table = f"{work}/daily"
     B.backfill_daily_devices(spark, small_dir, table)
-    full = rows(B.read_day_table(spark, table, B.DAILY_DEVICE_SCHEMA))
+    full = rows(B.read_day_table(spark, table, B.DAILY_DEVICE_SCHEMA).select(*A.DAILY_DEVICE_COLUMNS))
     days = sorted({r[0] for r in full})
     # Rewriting one day leaves the other days' files alone and the table equal.
     B.backfill_daily_devices(spark, small_dir, table, days=days[:1])
-    assert rows(B.read_day_table(spark, table, B.DAILY_DEVICE_SCHEMA)) == full
+    again = B.read_day_table(spark, table, B.DAILY_DEVICE_SCHEMA).select(*A.DAILY_DEVICE_COLUMNS)
+    assert rows(again) == full
     want = A.daily_devices(read_table(spark, small_dir, "app_log")).select(*A.DAILY_DEVICE_COLUMNS)
     assert full == rows(want)
