@@ -339,3 +339,14 @@ def sensor_side_output_split_stream(spark: SparkSession, folder: str, threshold:
     SJ.run_side_output_split(spark, table_path(folder, "sensor_log"), f"{d}/out",
                              f"{d}/checkpoint", threshold)
     return SJ.read_side_output_split(spark, f"{d}/out")
+
+
+def order_detail_normalize_stream(spark: SparkSession, folder: str,
+                                  work_dir: str | None = None) -> DataFrame:
+    """Typed order lines published as JSON to the line topic, read back."""
+    from martflow.streaming import order_jobs as OJ
+
+    d = _dir(spark, "order_detail_normalize", work_dir)
+    OJ.run_line_normalize(spark, table_path(folder, "maxwell_log"), f"{d}/topics/lines",
+                          f"{d}/checkpoint")
+    return OJ.read_topic_rows(spark, f"{d}/topics/lines", OJ.LINE_FIELDS)
