@@ -682,3 +682,40 @@ FROM (
 WHERE id IS NOT NULL
 GROUP BY id
 """
+
+
+# Each fact row is reduced to its fields with numbers (JSON numbers or numeric
+# text) normalised as decimals and JSON nulls dropped; an identity is "same" when
+# both feeds have it and all its rows reduce to one text.
+CDC_FEED_RECONCILE_SQL = f"""
+WITH s AS (
+  SELECT 'single' AS feed, msg_offset * 100000 AS row_id, lower(substr(topic, 5)) AS tab, data
+  FROM ({MAXWELL_CDC_ROUTE_SQL}) WHERE topic IN ('ODS_ORDER_INFO', 'ODS_ORDER_DETAIL')
+  UNION ALL
+  SELECT 'batched', msg_offset * 100000 + pos + 1, lower(substr(topic, 5)), data
+  FROM ({CANAL_CDC_ROUTE_SQL})),
+r AS (
+  SELECT *, CASE WHEN json_type(data::JSON, '$.id') IN ('UBIGINT', 'BIGINT')
+                 THEN TRY_CAST(json_extract(data::JSON, '$.id')::VARCHAR AS BIGINT)
+                 WHEN json_type(data::JSON, '$.id') = 'VARCHAR'
+                      AND regexp_full_match(json_extract_string(data::JSON, '$.id'), '[0-9]+')
+                 THEN TRY_CAST(json_extract_string(data::JSON, '$.id') AS BIGINT) END AS id
+  FROM s),
+kv AS (
+  SELECT feed, row_id, k, json_extract_string(data::JSON, '$."' || k || '"') AS v
+  FROM r, unnest(json_keys(data::JSON)) t(k) WHERE r.id IS NOT NULL),
+c AS (
+  SELECT feed, row_id,
+         string_agg(k || '=' || CASE WHEN regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?')
+                                          AND TRY_CAST(v AS DECIMAL(38,10)) IS NOT NULL
+                                     THEN rtrim(rtrim(CAST(CAST(v AS DECIMAL(38,10)) AS VARCHAR), '0'), '.')
+                                     ELSE v END, chr(1) ORDER BY k) AS h
+  FROM kv WHERE v IS NOT NULL GROUP BY feed, row_id)
+SELECT r.tab, r.id, count(*) FILTER (WHERE r.feed = 'single')::BIGINT AS maxwell_copies,
+       count(*) FILTER (WHERE r.feed = 'batched')::BIGINT AS canal_copies,
+       count(*) FILTER (WHERE r.feed = 'single') > 0 AND count(*) FILTER (WHERE r.feed = 'batched') > 0
+         AND count(DISTINCT coalesce(c.h, '')) = 1 AS same
+FROM r LEFT JOIN c ON c.feed = r.feed AND c.row_id = r.row_id
+WHERE r.id IS NOT NULL
+GROUP BY r.tab, r.id
+"""
