@@ -719,3 +719,13 @@ FROM r LEFT JOIN c ON c.feed = r.feed AND c.row_id = r.row_id
 WHERE r.id IS NOT NULL
 GROUP BY r.tab, r.id
 """
+
+ORDER_QUARANTINE_SQL = f"""
+SELECT msg_offset, tab FROM (
+  SELECT msg_offset, json_extract_string(v, '$.table') AS tab, {_sql_int('$.data.id')} AS id
+  FROM (SELECT msg_offset,
+               CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
+        FROM maxwell_log)
+  WHERE json_extract_string(v, '$.type') = 'insert' AND json_type(v, '$.data') = 'OBJECT')
+WHERE tab IN ('order_info', 'order_detail') AND id IS NULL
+"""

@@ -216,3 +216,25 @@ SENSOR_QUARANTINE_SQL = f"""
 SELECT s.line_no, s.line FROM sensor_log s
 JOIN ({SENSOR_CSV_INGEST_SQL}) p ON p.line_no = s.line_no WHERE NOT p.ok
 """
+
+# The arm/fire/cancel rules run reading by reading per sensor as a recursive query.
+SUSTAINED_RISE_ALERT_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT id, ts, temperature AS t, row_number() OVER (PARTITION BY id ORDER BY ts, line_no) AS rn
+  FROM ({READINGS_SQL})),
+st(id, rn, prev, armed, fired) AS (
+  SELECT id, rn, t, NULL::BIGINT, NULL::BIGINT FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.id, r.rn, r.t,
+         CASE WHEN st.armed IS NOT NULL AND st.armed + 10 <= r.ts
+              THEN CASE WHEN r.t > st.prev THEN r.ts END
+              ELSE CASE WHEN r.t > st.prev AND st.armed IS NULL THEN r.ts
+                        WHEN r.t < st.prev THEN NULL ELSE st.armed END END,
+         CASE WHEN st.armed IS NOT NULL AND st.armed + 10 <= r.ts THEN st.armed END
+  FROM st JOIN r ON r.id = st.id AND r.rn = st.rn + 1),
+last AS (SELECT id, max(rn) AS rn FROM r GROUP BY id)
+SELECT id, fired AS armed_at, fired + 10 AS fired_at FROM st WHERE fired IS NOT NULL
+UNION ALL
+SELECT st.id, st.armed, st.armed + 10 FROM st JOIN last ON last.id = st.id AND last.rn = st.rn
+WHERE st.armed IS NOT NULL
+"""
