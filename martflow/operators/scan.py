@@ -5,8 +5,10 @@ partitioned by the key puts a hot key's whole history into one task. Here the
 order column is cut into fixed ranges (chunks): each ``(key, chunk)`` is scanned
 by its own window, and what the earlier chunks contribute (their minimum, count,
 last value, ...) comes from a per-chunk summary - one row per key and chunk - that
-is scanned instead. The summary is tiny next to the rows, so it is broadcast when
-its size is proven small and shuffle-joined otherwise.
+is scanned instead. The summary is an aggregate, so adaptive execution measures
+it when its shuffle completes and broadcasts it when it is under the broadcast
+threshold; otherwise the join stays a sort-merge join. No extra pass over the
+input is spent on sizing it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martflow.operators.joins import small_side
 
 # Width of one chunk of the order column (line numbers or seconds).
 DEFAULT_CHUNK = 1 << 20
@@ -30,7 +31,7 @@ def _keys(key: list[str]) -> list[str]:
 
 
 def _join_carry(df: DataFrame, carry: DataFrame, key: list[str]) -> DataFrame:
-    return df.join(small_side(carry), [*key, "_chunk"], "left")
+    return df.join(carry, [*key, "_chunk"], "left")
 
 
 def previous_value(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
@@ -110,6 +111,6 @@ def prior_max(df: DataFrame, order: str, value: str, out: str,
     maxes = d.groupBy("_chunk").agg(F.max(value).alias("_m"))
     wc = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxes.select("_chunk", F.max("_m").over(wc).alias("_carry"))
-    d = d.join(small_side(carry), ["_chunk"], "left")
+    d = d.join(carry, ["_chunk"], "left")
     return (d.withColumn(out, F.greatest(F.col("_within"), F.col("_carry")))
             .drop("_within", "_carry", "_chunk"))
