@@ -227,15 +227,14 @@ SELECT id, arg_max(temperature, line_no) AS temp FROM ({READINGS_SQL}) GROUP BY
 
 
 def _order_pipeline(spark, folder, d, jdbc_url=None):
-    """Run dimension upsert, order and line enrichment and the wide build in order."""
+    """Run the dimension upsert, the order/line enrichment and the wide build in order."""
     from martflow.streaming import order_jobs as OJ
 
     feed = table_path(folder, "maxwell_log")
     CJ.run_dimension_upsert(spark, table_path(folder, "dim_bootstrap"), feed, f"{d}/dims",
                             f"{d}/checkpoint/dims")
-    OJ.run_order_enrich(spark, feed, f"{d}/dims", f"{d}/topics/orders", f"{d}/state/users",
-                        f"{d}/checkpoint/orders")
-    OJ.run_line_enrich(spark, feed, f"{d}/dims", f"{d}/topics/lines", f"{d}/checkpoint/lines")
+    OJ.run_fact_enrich(spark, feed, f"{d}/dims", f"{d}/topics/orders", f"{d}/topics/lines",
+                       f"{d}/state/users", f"{d}/checkpoint/facts")
     OJ.run_wide_build(spark, f"{d}/topics/orders", f"{d}/topics/lines", f"{d}/wide",
                       f"{d}/checkpoint/wide", jdbc_url=jdbc_url)
     return OJ
