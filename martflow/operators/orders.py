@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from martflow.functions import clock
 from martflow.functions import json as J
 from martflow.operators.cdc import dimension_table
-from martflow.operators.joins import as_of_join, small_side
+from martflow.operators.joins import as_of_join, fits_broadcast, small_side
 from martflow.sources.cdc import parse_single_row_envelope
 
 ORDER_MONEY = ["final_total_amount", "benefit_reduce_amount", "original_total_amount",
@@ -177,9 +177,11 @@ def enrich_orders_as_of(orders: DataFrame, versions: DataFrame,
     """
     prov = dimension_table(versions, "base_province")
     users = dimension_table(versions, "user_info")
+    small = fits_broadcast(versions)
     o = as_of_join(orders, prov, "province_id", "id", "env_ts", "p_",
-                   ["name", "area_code", "iso_3166_2"])
-    o = as_of_join(o, users, "user_id", "id", "env_ts", "u_", ["gender", "birthday"])
+                   ["name", "area_code", "iso_3166_2"], broadcast=small)
+    o = as_of_join(o, users, "user_id", "id", "env_ts", "u_", ["gender", "birthday"],
+                   broadcast=small)
     age = whole_years(F.col("u_birthday"), F.to_date(F.col("create_date")))
     return (o.withColumnRenamed("p_name", "province_name")
             .withColumnRenamed("p_area_code", "province_area_code")
@@ -195,11 +197,12 @@ def enrich_lines_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     spu = dimension_table(versions, "spu_info")
     tm = dimension_table(versions, "base_trademark")
     c3 = dimension_table(versions, "base_category3")
+    small = fits_broadcast(versions)
     x = as_of_join(lines, sku, "sku_id", "id", "env_ts", "",
-                   ["spu_id", "tm_id", "category3_id"])
-    x = as_of_join(x, spu, "spu_id", "id", "env_ts", "", ["spu_name"])
-    x = as_of_join(x, tm, "tm_id", "id", "env_ts", "", ["tm_name"])
-    x = as_of_join(x, c3, "category3_id", "id", "env_ts", "c3_", ["name"])
+                   ["spu_id", "tm_id", "category3_id"], broadcast=small)
+    x = as_of_join(x, spu, "spu_id", "id", "env_ts", "", ["spu_name"], broadcast=small)
+    x = as_of_join(x, tm, "tm_id", "id", "env_ts", "", ["tm_name"], broadcast=small)
+    x = as_of_join(x, c3, "category3_id", "id", "env_ts", "c3_", ["name"], broadcast=small)
     return x.withColumnRenamed("c3_name", "category3_name")
 
 
