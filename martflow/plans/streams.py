@@ -349,3 +349,11 @@ def order_detail_normalize_stream(spark: SparkSession, folder: str,
     OJ.run_line_normalize(spark, table_path(folder, "maxwell_log"), f"{d}/topics/lines",
                           f"{d}/checkpoint")
     return OJ.read_topic_rows(spark, f"{d}/topics/lines", OJ.LINE_FIELDS)
+
+
+def word_lines_nonempty_stream(spark: SparkSession, folder: str,
+                               work_dir: str | None = None) -> DataFrame:
+    """The text stream filtered to non-empty lines, read back from its output."""
+    d = _dir(spark, "word_lines_nonempty", work_dir)
+    TJ.run_nonempty_lines(spark, table_path(folder, "word_lines"), f"{d}/out", f"{d}/checkpoint")
+    return TJ.read_nonempty_lines(spark, f"{d}/out")

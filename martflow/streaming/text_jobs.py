@@ -43,3 +43,7 @@ def run_nonempty_lines(spark: SparkSession, source: str, out: str, checkpoint: s
     if available_now:
         return runner.run_available(stream, checkpoint, sink, "nonempty_lines")
     return runner.start(stream, checkpoint, sink, "nonempty_lines")
+
+
+def read_nonempty_lines(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, "line_id bigint, line string").select("line_id", "line")
