@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martflow.operators import activity as A
 from martflow.streaming import runner
-from martflow.streaming.sinks import multi_output, read_batches, write_batch
+from martflow.streaming.sinks import (compact_keyed_store, multi_output, read_batches,
+                                      read_keyed_rows, write_batch)
 from martflow.sources.tables import stream_table
 
 ROUTED_SCHEMA = "msg_offset bigint, dt string, body string"
@@ -90,9 +91,22 @@ def run_daily_devices(spark: SparkSession, source: str, table: str, checkpoint:
     return runner.start(stream, checkpoint, sink, "daily_devices", spread_key="msg_offset")
 
 
+def _reduce_candidates(rows: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct("uid", "ar", "ch", "vc", "hr", "mi", "ts", "msg_offset"),
+                     F.struct("ts", "msg_offset"))
+    return (rows.groupBy("dt", "mid").agg(first.alias("f"))
+            .select("mid", "f.uid", "f.ar", "f.ch", "f.vc", "f.hr", "f.mi", "f.ts",
+                    "f.msg_offset", "dt"))
+
+
 def read_daily_devices(spark: SparkSession, table: str, day: str | None = None) -> DataFrame:
     """Current daily first-launch rows; ``day`` prunes to one ``dt`` folder."""
-    rows = read_batches(spark, table, DAILY_SCHEMA)
+    rows = read_keyed_rows(spark, table, DAILY_SCHEMA)
     if day is not None:
         rows = rows.where(F.col("dt") == day)
     return A.first_launch_per_day(rows).select(*A.DAILY_DEVICE_COLUMNS)
+
+
+def compact_daily_devices(spark: SparkSession, table: str, upto: int) -> None:
+    """Fold the table's batches up to ``upto`` into one row per day and device."""
+    compact_keyed_store(spark, table, DAILY_SCHEMA, _reduce_candidates, upto)

@@ -54,3 +54,49 @@ def multi_output(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFr
         finally:
             df.unpersist()
     return run
+
+
+BASE_DIR = "_base"
+BASE_COL = "upto"
+
+
+def read_keyed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a keyed store written by :func:`write_batch`, after compaction:
+    the newest compacted base (``_base/upto=N``) plus the batches after ``N``.
+
+    Readers apply the store's own reduction (latest row per key, minimum, ...)
+    to these rows; since a base holds exactly that reduction over the batches
+    up to ``N``, the answer is the same with or without compaction, while the
+    batches folded into the base are pruned from the read.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        base = spark.read.schema(f"{schema}, {BASE_COL} bigint").parquet(f"{path}/{BASE_DIR}")
+        upto = base.agg(F.max(BASE_COL)).collect()[0][0]
+    except AnalysisException:
+        base, upto = None, None
+    batches = read_batches(spark, path, schema)
+    if upto is None:
+        return batches.drop(BATCH_COL)
+    newest = base.where(F.col(BASE_COL) == upto).drop(BASE_COL)
+    return newest.unionByName(batches.where(F.col(BATCH_COL) > upto).drop(BATCH_COL))
+
+
+def compact_keyed_store(spark: SparkSession, path: str, schema: str, reduce,
+                        upto: int) -> None:
+    """Fold the batches up to ``upto`` (and any older base) into a new base.
+
+    ``reduce`` maps the store's rows to their reduced form with the same
+    columns (for example the latest row per key); it must be idempotent, as
+    the readers' reduction is. Only batches already committed by the stream
+    may be folded: pick ``upto`` below the last committed batch. Older batch
+    folders are left in place for the retention policy to remove.
+    """
+    rows = read_keyed_rows(spark, path, schema)
+    batch_rows = read_batches(spark, path, schema)
+    folded = rows.unionByName(batch_rows.where(F.col(BATCH_COL) <= upto).drop(BATCH_COL))
+    reduced = reduce(folded).checkpoint(eager=True)
+    (reduced.withColumn(BASE_COL, F.lit(upto).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BASE_COL).parquet(f"{path}/{BASE_DIR}"))
