@@ -100,6 +100,8 @@ def test_dimension_upsert_stream_equals_batch(spark, small_dir, work):
     want = rows(C.dimension_state(C.dimension_changes(
         read_table(spark, small_dir, "dim_bootstrap"), read_table(spark, small_dir, "maxwell_log"))))
     assert rows(CJ.read_dimension_state(spark, f"{work}/dims")) == want
+    CJ.compact_dimension_changes(spark, f"{work}/dims", upto=1)
+    assert rows(CJ.read_dimension_state(spark, f"{work}/dims")) == want
 
 
 def _sensor_parts(spark, small_dir, work, n=4):
