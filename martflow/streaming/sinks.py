@@ -60,6 +60,20 @@ BASE_DIR = "_base"
 BASE_COL = "upto"
 
 
+def _newest_base(spark: SparkSession, path: str, schema: str):
+    """(rows of the newest compacted base, its ``upto``), or (None, None)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        base = spark.read.schema(f"{schema}, {BASE_COL} bigint").parquet(f"{path}/{BASE_DIR}")
+        upto = base.agg(F.max(BASE_COL)).collect()[0][0]
+    except AnalysisException:
+        return None, None
+    if upto is None:
+        return None, None
+    return base.where(F.col(BASE_COL) == upto).drop(BASE_COL), upto
+
+
 def read_keyed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of a keyed store written by :func:`write_batch`, after compaction:
     the newest compacted base (``_base/upto=N``) plus the batches after ``N``.
@@ -69,23 +83,16 @@ def read_keyed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     up to ``N``, the answer is the same with or without compaction, while the
     batches folded into the base are pruned from the read.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        base = spark.read.schema(f"{schema}, {BASE_COL} bigint").parquet(f"{path}/{BASE_DIR}")
-        upto = base.agg(F.max(BASE_COL)).collect()[0][0]
-    except AnalysisException:
-        base, upto = None, None
+    base, upto = _newest_base(spark, path, schema)
     batches = read_batches(spark, path, schema)
-    if upto is None:
+    if base is None:
         return batches.drop(BATCH_COL)
-    newest = base.where(F.col(BASE_COL) == upto).drop(BASE_COL)
-    return newest.unionByName(batches.where(F.col(BATCH_COL) > upto).drop(BATCH_COL))
+    return base.unionByName(batches.where(F.col(BATCH_COL) > upto).drop(BATCH_COL))
 
 
 def compact_keyed_store(spark: SparkSession, path: str, schema: str, reduce,
                         upto: int) -> None:
-    """Fold the batches up to ``upto`` (and any older base) into a new base.
+    """Fold the batches up to ``upto`` (onto the newest older base) into a new base.
 
     ``reduce`` maps the store's rows to their reduced form with the same
     columns (for example the latest row per key); it must be idempotent, as
@@ -93,9 +100,15 @@ def compact_keyed_store(spark: SparkSession, path: str, schema: str, reduce,
     may be folded: pick ``upto`` below the last committed batch. Older batch
     folders are left in place for the retention policy to remove.
     """
-    rows = read_keyed_rows(spark, path, schema)
-    batch_rows = read_batches(spark, path, schema)
-    folded = rows.unionByName(batch_rows.where(F.col(BATCH_COL) <= upto).drop(BATCH_COL))
+    base, old = _newest_base(spark, path, schema)
+    if old is not None and old >= upto:
+        return
+    batches = read_batches(spark, path, schema).where(F.col(BATCH_COL) <= upto)
+    if old is not None:
+        batches = batches.where(F.col(BATCH_COL) > old)
+    folded = batches.drop(BATCH_COL)
+    if base is not None:
+        folded = base.unionByName(folded)
     reduced = reduce(folded).checkpoint(eager=True)
     (reduced.withColumn(BASE_COL, F.lit(upto).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

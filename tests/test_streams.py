@@ -76,6 +76,7 @@ def test_daily_devices_stream_equals_batch_with_restart_and_replay(spark, small_
     AJ.run_daily_devices(spark, staged, table, ck, max_files_per_trigger=1)
     assert rows(AJ.read_daily_devices(spark, table)) == want
     # Folding the committed batches into a base changes nothing for readers.
+    AJ.compact_daily_devices(spark, table, upto=1)
     AJ.compact_daily_devices(spark, table, upto=2)
     assert rows(AJ.read_daily_devices(spark, table)) == want
 
