@@ -36,3 +36,33 @@ def overlap(docs: list[tuple], items: list[tuple]) -> dict:
                     ids |= found
         out.append((doc_id, len(w), len(hit), tuple(sorted(str(i) for i in ids if i is not None))))
     return sorted(out, key=str)
+
+
+def luhn(digits: str) -> bool:
+    total = 0
+    for i, c in enumerate(reversed(digits)):
+        x = int(c) * (1 + i % 2)
+        total += x - 9 * (x > 9)
+    return total % 10 == 0
+
+
+PERSONAL = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def personal_spans(text: str | None) -> str:
+    """Places of e-mail and IP addresses, card and phone numbers, as kind:start:end."""
+    out = []
+    for kind, pattern in PERSONAL.items():
+        for m in re.finditer(pattern, text or ""):
+            digits = re.sub("[^0-9]", "", m[0])
+            if (kind == "ip" and max(map(int, m[0].split("."))) > 255
+                    or kind == "card" and not (16 <= len(digits) <= 19 and luhn(digits))
+                    or kind == "phone" and not 8 <= len(digits) <= 15):
+                continue
+            out.append(f"{kind}:{m.start()}:{m.end()}")
+    return ",".join(out)
