@@ -4,10 +4,11 @@ membership filters and word hashes computed over whole Arrow batches."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.session import new_work_dir
@@ -103,8 +104,8 @@ _WEIGHT = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[LO
 
 
 class Words:
-    """The words of some consecutive texts: ``hash``, ``start`` and ``end`` (byte
-    positions in ``data``) per word; ``first[i]:first[i + 1]`` are those of text i."""
+    """The words of some consecutive texts: ``start`` and ``end`` (byte positions in
+    ``data``) and ``hash`` per word; ``first[i]:first[i + 1]`` are those of text i."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray):
         inside = word_byte[data]
@@ -117,12 +118,17 @@ class Words:
         self.start = np.flatnonzero(inside & ~before)
         self.end = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.start, offsets)
-        up, down = _power_tables(len(data) + 1)
+        self.data = data
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        size = len(self.data)
+        up, down = _power_tables(size + 1)
         with np.errstate(over="ignore"):
-            total = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum(_WEIGHT[data] * up[:len(data)], out=total[1:])
-            self.hash = mix((total[self.end] - total[self.start]) * down[self.start],
-                            (self.end - self.start).astype(np.uint64))
+            total = np.zeros(size + 1, np.uint64)
+            np.cumsum(_WEIGHT[self.data] * up[:size], out=total[1:])
+            return mix((total[self.end] - total[self.start]) * down[self.start],
+                       (self.end - self.start).astype(np.uint64))
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -169,3 +175,17 @@ def nested(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     """A list column whose row i takes the next ``counts[i]`` values."""
     return pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
+
+
+def labelled_sample(df: DataFrame, rows: int, key: str = "text") -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of
+    ``key``: a bounded sample to fit a classifier on, the same on every run."""
+    share = rows / max(df.count(), 1)
+    if share >= 1:
+        return df
+    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def fold(key: str, folds: int) -> Column:
+    """Which of ``folds`` parts a row belongs to, by its key's text; null for a null key."""
+    return F.crc32(F.col(key).cast("string")) % folds
