@@ -66,3 +66,31 @@ def personal_spans(text: str | None) -> str:
                 continue
             out.append(f"{kind}:{m.start()}:{m.end()}")
     return ",".join(out)
+
+
+def shingles(text: str | None, n: int) -> frozenset:
+    w = spaced_words(text)
+    return frozenset(tuple(w[i:i + n]) for i in range(len(w) - n + 1)) or frozenset([tuple(w)] if w else [])
+
+
+def similar(docs: list[tuple], n: int, percent: int) -> list[tuple]:
+    """Per document its id, shingles and the smallest id that links lead to."""
+    sets = [shingles(t, n) for _, t in docs]
+    root = list(range(len(docs)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            b = sets[j]
+            if a and b and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
+                if 100 * len(a & b) >= percent * len(a | b):
+                    root[find(i)] = find(j)
+    least: dict = {}
+    for i, (doc_id, _) in enumerate(docs):
+        if doc_id is not None:
+            least[find(i)] = min(least.get(find(i), doc_id), doc_id)
+    return sorted(((d, len(s), least.get(find(i)) if s else d) for i, ((d, _), s) in enumerate(zip(docs, sets))), key=str)
