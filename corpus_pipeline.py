@@ -10,6 +10,7 @@ from martflow.llm.language import MIN_SHARE, UNKNOWN, label_languages, learn_lan
 from martflow.llm.mixing import mix_sources, target_weights
 from martflow.llm.pii import find_personal_data, redact
 from martflow.llm.shared import document_table, materialize
+from martflow.llm.similar import group_similar
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,6 +19,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SHARE)).select(*docs.columns)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four of five of its five-word shingles.
+
+    Texts without words have nothing in common and all stay.
+    """
+    found = materialize(group_similar(docs.withColumn("text_key", F.xxhash64("text")), ["text_key"]), "similar-texts")
+    kept = found.where("group_id is not null").groupBy("group_id").agg(F.min("text_key").alias("kept_key")).select("kept_key")
+    has_words = F.coalesce(docs["text"].rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
+    keyed = docs.withColumn("kept_key", F.xxhash64("text"))
+    # Copies are reduced to one before texts move, so a large group of them is no burden.
+    single = keyed.where(has_words).join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"])
+    return single.select(*docs.columns).union(docs.where(~has_words))
+
+
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = find_passages(docs.withColumn("text_key", F.xxhash64("text")), document_table(spark, sf_dir, "benchmark"),
@@ -39,6 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("language", keep_known_languages),
+    ("similar", keep_one_of_similar),
     ("benchmark", drop_benchmark_texts),
     ("personal data", redact_personal_data),
     ("mixture", mix_to_weights),

@@ -94,3 +94,22 @@ def similar(docs: list[tuple], n: int, percent: int) -> list[tuple]:
         if doc_id is not None:
             least[find(i)] = min(least.get(find(i), doc_id), doc_id)
     return sorted(((d, len(s), least.get(find(i)) if s else d) for i, ((d, _), s) in enumerate(zip(docs, sets))), key=str)
+
+
+def without_repeats(docs: list[tuple], size: int = 400) -> list[tuple]:
+    """Per document its id, bytes, bytes removed, runs removed and the hash of the rest."""
+    from collections import Counter
+    from hashlib import sha256
+
+    texts = [(t or "").encode() for _, t in docs]
+    seen = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
+    out = []
+    for (doc_id, _), t in zip(docs, texts):
+        gone = bytearray(len(t))
+        for i in range(len(t) - size + 1):
+            if seen[t[i:i + size]] > 1:
+                gone[i:i + size] = b"\1" * size
+        runs = sum(gone[i] and not (i and gone[i - 1]) for i in range(len(t)))
+        kept = bytes(b for b, g in zip(t, gone) if not g)
+        out.append((doc_id, len(t), sum(gone), runs, sha256(kept).hexdigest()))
+    return sorted(out, key=str)
