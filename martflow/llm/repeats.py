@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +105,9 @@ def _to_compare(found: Samples, repeated: np.ndarray, mixed: np.ndarray) -> tupl
             np.concatenate([found.low[together], at]), np.concatenate([found.high[together], at]))
 
 
+_RESULT = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+
+
 def _finish(data: np.ndarray, offsets: np.ndarray, removed: np.ndarray) -> dict[str, pa.Array]:
     total = np.concatenate([[0], np.cumsum(removed)])
     new = removed.copy()
@@ -113,82 +115,94 @@ def _finish(data: np.ndarray, offsets: np.ndarray, removed: np.ndarray) -> dict[
     edges = offsets[:-1][np.diff(offsets) > 0]
     new[edges] = removed[edges]
     spans = np.concatenate([[0], np.cumsum(new)])
-    kept = [data[a:b][~removed[a:b]].tobytes() if total[b] > total[a] else data[a:b].tobytes()
-            for a, b in zip(offsets[:-1], offsets[1:])]
-    return {"n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(total[offsets[1:]] - total[offsets[:-1]]),
-            "n_spans": pa.array(spans[offsets[1:]] - spans[offsets[:-1]]), "kept": kept}
+    kept = [hashlib.sha256(data[a:b][~removed[a:b]].tobytes()).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
+    return dict(zip(_RESULT, [pa.array(np.diff(offsets)), pa.array(total[offsets[1:]] - total[offsets[:-1]]),
+                              pa.array(spans[offsets[1:]] - spans[offsets[:-1]]), pa.array(kept, pa.string())]))
 
 
-_RESULT = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+def _names(data: np.ndarray, offsets: np.ndarray, shared, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """All names to compare of some texts by bucket, and where each bucket starts. One that
+    is there twice already stands twice; more often tells no more."""
+    values = [_to_compare(found, *shared)[0] for _, found in samples(data, offsets)]
+    values = np.sort(np.concatenate([np.zeros(0, np.uint64), *values]))
+    third = np.zeros(len(values), bool)
+    third[2:] = values[2:] == values[:-2]
+    values = values[~third]
+    bucket = values % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return values[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+
 
+def _chunk_name(data: np.ndarray, offsets: np.ndarray) -> int:
+    name = hashlib.blake2b(data.tobytes(), digest_size=8)
+    name.update(offsets.tobytes())
+    return int.from_bytes(name.digest(), "little", signed=True)
 
-def _first_look(shared, buckets: int, carried: int, schema: pa.Schema):
-    """Finish texts without repeats; keep the others, and send the names to compare."""
+
+def _ask(shared, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, mixed = shared.value
-        chunk = TaskContext.get().partitionId() << 33
-        for rows, data, offsets in chunks(batches):
-            chunk += 1
-            open_ = np.zeros(rows.num_rows, bool)
-            values = [np.zeros(0, np.uint64)]
-            for base, found in samples(data, offsets):
-                names, low, _ = _to_compare(found, repeated, mixed)
-                open_[np.searchsorted(offsets, base + low, "right") - 1] = True
-                values.append(names)
-            values = np.sort(np.concatenate(values))
-            done = _finish(data, offsets, np.zeros(len(data), bool))
-            sums = [None if o else hashlib.sha256(k).hexdigest() for o, k in zip(open_, done["kept"])]
-            texts = pa.array([t if o else None for o, t in zip(open_, rows.column("text").to_pylist())], pa.string())
-            n = rows.num_rows
+        for _, data, offsets in chunks(batches):
+            values, edges = _names(data, offsets, shared.value, buckets)
+            sent = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns[:carried], texts, pa.array([chunk] * n, pa.int64()), pa.nulls(n, pa.int64()),
-                 pa.nulls(n, pa.binary()), done["n_bytes"], done["n_removed"], done["n_spans"], pa.array(sums, pa.string())],
-                schema=schema)
-            # A name that is here twice already is sent twice; more often tells no more.
-            third = np.zeros(len(values), bool)
-            third[2:] = values[2:] == values[:-2]
-            values = values[~third]
-            bucket = (values % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            values, bucket = values[order], bucket[order]
-            numbers, first = np.unique(bucket, return_index=True)
-            blobs = [v.tobytes() for v in np.split(values, first[1:])] if len(numbers) else []
-            n = len(numbers)
-            yield pa.RecordBatch.from_arrays(
-                [*[pa.nulls(n, f.type) for f in schema][:carried + 1], pa.array([chunk] * n, pa.int64()), pa.array(numbers),
-                 pa.array(blobs, pa.binary()), *[pa.nulls(n, f.type) for f in schema][carried + 4:]], schema=schema)
+                [pa.array([_chunk_name(data, offsets)] * len(sent), pa.int64()), pa.array(sent),
+                 pa.array([values[edges[b]:edges[b + 1]].tobytes() for b in sent], pa.binary())],
+                names=["chunk", "bucket", "names"])
     return run
 
 
 def _twice(bucket: pa.Table) -> pa.Table:
-    """Of the names that each chunk sent, those that occur twice or more in all."""
-    sent = [np.frombuffer(v.as_py(), np.uint64) for v in bucket.column("names")]
+    """For each chunk, which of the names it sent occur twice or more in all, as bits."""
+    sent = [np.frombuffer(v.as_buffer(), np.uint64) for v in bucket.column("names")]
     values = np.sort(np.concatenate(sent))
     again = np.unique(values[1:][values[1:] == values[:-1]])
-    found = [np.unique(v)[np.isin(np.unique(v), again, assume_unique=True)].tobytes() for v in sent]
-    return pa.table({"chunk": bucket.column("chunk"), "names": pa.array(found, pa.binary())})
+    return pa.table({"chunk": bucket.column("chunk"), "bucket": bucket.column("bucket"),
+                     "again": pa.array([np.packbits(np.isin(v, again)).tobytes() for v in sent], pa.binary())})
+
+
+def _first_look(shared, carried: int):
+    """Finish texts without anything to compare; the others keep their text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in chunks(batches):
+            open_ = np.zeros(rows.num_rows, bool)
+            for base, found in samples(data, offsets):
+                low = _to_compare(found, *shared.value)[1]
+                open_[np.searchsorted(offsets, base + low, "right") - 1] = True
+            sums = [None if o else hashlib.sha256(data[a:b].tobytes()).hexdigest()
+                    for o, a, b in zip(open_, offsets[:-1], offsets[1:])]
+            texts = [t if o else None for o, t in zip(open_, rows.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns[:carried], pa.array(texts, pa.string()),
+                 pa.array([_chunk_name(data, offsets)] * rows.num_rows, pa.int64()),
+                 pa.array(np.diff(offsets)), pa.array(sums, pa.string())],
+                names=[*rows.schema.names[:carried], "text", "chunk", "n_bytes", "kept_sha256"])
+    return run
 
 
-def _second_look(shared, carried: int):
+def _second_look(shared, buckets: int, carried: int):
     def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        repeated, mixed = shared.value
+        own = {c: texts.column(c) for c in texts.column_names[:carried]}
         if not texts.num_rows:
-            return texts.drop_columns(["text", "chunk"]).append_column("n_bytes", pa.nulls(0, pa.int64())).append_column(
-                "n_removed", pa.nulls(0, pa.int64())).append_column("n_spans", pa.nulls(0, pa.int64())).append_column(
-                "kept_sha256", pa.nulls(0, pa.string()))
-        names = [np.frombuffer(v.as_py(), np.uint64) for v in replies.column("names")]
-        again = np.sort(np.concatenate([np.zeros(0, np.uint64), *names]))
+            return pa.table(own | {k: pa.nulls(0, pa.int64()) for k in _RESULT[:3]} | {_RESULT[3]: pa.nulls(0, pa.string())})
         data, offsets = text_bytes(texts.column("text").combine_chunks())
+        names, edges = _names(data, offsets, shared.value, buckets)
+        # Chunks of equal content are one here and ask alike.
+        parts = {r["bucket"]: r["again"] for r in replies.to_pylist()}
+        again = []
+        for b in np.flatnonzero(np.diff(edges)):
+            part = names[edges[b]:edges[b + 1]]
+            bits = np.unpackbits(np.frombuffer(parts.get(int(b), b""), np.uint8))
+            if not len(part) <= len(bits) < len(part) + 8:
+                raise RuntimeError("a chunk of texts was not the same when it was read again")
+            again.append(part[bits[:len(part)] > 0])
+        again = np.unique(np.concatenate([np.zeros(0, np.uint64), *again]))
         edge = np.zeros(len(data) + 1, np.int32)
         for base, found in samples(data, offsets):
-            values, low, high = _to_compare(found, repeated, mixed)
+            values, low, high = _to_compare(found, *shared.value)
             hit = np.isin(values, again)
             np.add.at(edge, base + low[hit], 1)
             np.add.at(edge, base + high[hit] + PASSAGE_BYTES, -1)
-        done = _finish(data, offsets, np.cumsum(edge[:-1]) > 0)
-        out = {c: texts.column(c) for c in texts.column_names[:carried]}
-        return pa.table(out | {k: done[k] for k in _RESULT[:3]}
-                        | {"kept_sha256": [hashlib.sha256(k).hexdigest() for k in done["kept"]]})
+        return pa.table(own | _finish(data, offsets, np.cumsum(edge[:-1]) > 0))
     return run
 
 
@@ -219,21 +233,19 @@ def remove_repeats(docs: DataFrame, carry: list[str], text: str = "text") -> Dat
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     carried = [f"{f.name} {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    result = ["n_bytes long", "n_removed long", "n_spans long", "kept_sha256 string"]
-    look = ", ".join([*carried, "text string", "chunk long", "bucket long", "names binary", *result])
-    empty = spark.createDataFrame([], look)
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    first = materialize(source.mapInArrow(
-        _first_look(shared, buckets, len(carry), to_arrow_schema(empty.schema)), look), "passage-names")
-    replies = (first.where("bucket is not null").select("bucket", "chunk", "names").groupBy("bucket")
-               .applyInArrow(_twice, "chunk long, names binary"))
-    texts = first.where("text is not null").select(*[f"c{i}" for i in range(len(carry))], "text", "chunk")
-    second = texts.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
-        _second_look(shared, len(carry)), ", ".join([*carried, *result]))
-    names = [f"c{i}" for i in range(len(carry))] + _RESULT
-    done = first.where("kept_sha256 is not null").select(*names).union(second.select(*names))
-    return done.withColumnsRenamed({f"c{i}": c for i, c in enumerate(carry)})
+    # Names and texts come from two readings of the same rows, so neither is stored.
+    replies = (source.mapInArrow(_ask(shared, buckets), "chunk long, bucket long, names binary").groupBy("bucket")
+               .applyInArrow(_twice, "chunk long, bucket long, again binary"))
+    first = source.mapInArrow(_first_look(shared, len(carry)), ", ".join(
+        [*carried, "text string, chunk long, n_bytes long, kept_sha256 string"]))
+    own = [f"c{i}" for i in range(len(carry))]
+    first = materialize(first, "texts-to-compare")
+    second = first.where("text is not null").select(*own, "text", "chunk").groupBy("chunk").cogroup(
+        replies.groupBy("chunk")).applyInArrow(_second_look(shared, buckets, len(carry)), ", ".join(
+            [*carried, "n_bytes long, n_removed long, n_spans long, kept_sha256 string"]))
+    none = F.lit(0).cast("long")
+    done = first.where("text is null").select(*own, "n_bytes", none.alias("n_removed"), none.alias("n_spans"), "kept_sha256")
+    return done.union(second).withColumnsRenamed({f"c{i}": c for i, c in enumerate(carry)})
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
