@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from martflow.llm.shared import materialize
 
 
-def _least(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(node).agg(F.min("other").alias("least"))
+def _with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` with the least neighbour of each ``node``.
+
+    The join goes by a one-to-one hash of the node, not by the key of the aggregation
+    before it: both sides are then dealt out anew, and Spark can split the edges of a
+    node with very many of them.
+    """
+    least = edges.groupBy("node").agg(F.min("other").alias("least")).select(F.xxhash64("node").alias("at"), "least")
+    return edges.withColumn("at", F.xxhash64("node")).join(least, "at").drop("at")
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -24,11 +31,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     seen = None
     while True:
         both = pairs.union(pairs.select("other", "node")).toDF("node", "other")
-        least = _least(both, "node").withColumn("least", F.least("node", "least"))
-        large = both.join(least, "node").where("other > node").select(
-            F.col("other").alias("node"), F.col("least").alias("other")).distinct()
-        least = _least(large, "node")
-        small = large.join(least, "node").selectExpr("inline(array(struct(other as a, least as b), struct(node as a, least as b)))").toDF(
+        large = _with_least(both).where("other > node").select(
+            F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct()
+        small = _with_least(large).selectExpr("inline(array(struct(other as a, least as b), struct(node as a, least as b)))").toDF(
             "node", "other").where("node != other").distinct()
         pairs = materialize(small, "links")
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.col("other").cast("decimal(38,0)")),

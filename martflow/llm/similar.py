@@ -14,11 +14,15 @@ from martflow.llm.components import connected_components
 from martflow.llm.shared import (SPACED_WORD, Words, chunks, document_table, in_filter, materialize,
                                  membership_filter, mix, nested)
 
-REGION_SHINGLES = 1_000_000  # of the documents compared in one task
+REGION_SHINGLES = 4_000_000  # of the documents compared in one task
 PIVOTS = 4  # documents that split a larger region
 SPLITS = 2  # times a region is split by pivots before it is split in blocks
 _SALTS = 32
 
+# A set in a region: how many shingles it has, the keys it shares, shingles others may hold.
+_MEMBER = ["region", "set_id", "size", "keys", "shingles"]
+_MEMBER_SCHEMA = "region long, set_id long, size long, keys array<long>, shingles array<long>"
+
 _CLASS_RATIO = 1.5
 
 
@@ -136,6 +140,19 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().view(np.uint64), sizes
 
 
+def _common_shingles(shared):
+    """Leave only shingles that other sets may hold too; ``size`` keeps the full number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, sizes = _flat(batch.column("shingles"))
+            kept = in_filter(shared.value, values)
+            owner = np.repeat(np.arange(len(sizes)), sizes)[kept]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], nested(pa.array(values[kept].view(np.int64)), np.bincount(owner, minlength=len(sizes)))],
+                names=_MEMBER)
+    return run
+
+
 def _by_pivots(percent: int):
     """Give each set to the region of its nearest pivot, and to others near the border.
 
@@ -148,30 +165,33 @@ def _by_pivots(percent: int):
         for batch in batches:
             values, sizes = _flat(batch.column("shingles"))
             begin, rows, places = np.cumsum(sizes) - sizes, [], []
+            full = batch.column("size").to_pylist()
             for i, pivots in enumerate(batch.column("pivots")):
                 own, distance = values[begin[i]:begin[i] + sizes[i]], []
                 for pivot in pivots:
-                    other = pivot.values.to_numpy().view(np.uint64)
+                    other = pivot["shingles"].values.to_numpy().view(np.uint64)
                     common = len(np.intersect1d(own, other, assume_unique=True))
-                    distance.append(1 - common / (len(own) + len(other) - common))
+                    distance.append(1 - common / (full[i] + pivot["size"].as_py() - common))
                 near = np.flatnonzero(np.array(distance) <= min(distance) + window)
                 rows += [i] * len(near)
                 places += near.tolist()
-            taken = batch.select(["region", "set_id", "shingles"]).take(pa.array(rows, pa.int64()))
+            taken = batch.select(_MEMBER).take(pa.array(rows, pa.int64()))
             region = mix(taken.column("region").to_numpy().view(np.uint64), np.array(places, np.uint64) + np.uint64(1))
-            yield pa.RecordBatch.from_arrays([pa.array(region.view(np.int64)), *taken.columns[1:]],
-                                             names=["region", "set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(region.view(np.int64)), *taken.columns[1:]], names=_MEMBER)
     return run
 
 
-def link_region(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For each of some sets the first one it is connected to by links, itself included."""
+def link_region(values: np.ndarray, sizes: np.ndarray, full: np.ndarray, keys: np.ndarray, of: np.ndarray,
+                percent: int) -> np.ndarray:
+    """For each of some sets the first one it is connected to by links, itself included.
+
+    Set i has ``full[i]`` shingles, of which the next ``sizes[i]`` values may be in others
+    too. Only sets that share one of the ``keys`` (of set ``of``) can be linked.
+    """
     n, label = len(sizes), np.arange(len(sizes))
-    owner = np.repeat(np.arange(n), sizes)
     begin = np.cumsum(sizes) - sizes
     names, number = np.unique(values, return_inverse=True)
     mark = np.zeros(len(names), bool)
-    keys, of = region_keys(values, owner, n, percent)
     order = np.argsort(keys, kind="stable")
     keys, of = keys[order], of[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
@@ -195,9 +215,10 @@ def link_region(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarr
             size = sizes[others]
             first = np.cumsum(size) - size
             at = np.arange(size.sum()) - np.repeat(first, size) + np.repeat(begin[others], size)
-            common = np.add.reduceat(mark[number[at]].astype(np.int64), first)
+            total = np.concatenate([[0], np.cumsum(mark[number[at]])])
+            common = total[first + size] - total[first]
             mark[number[begin[pivot]:begin[pivot] + sizes[pivot]]] = False
-            linked = others[100 * common >= percent * (sizes[pivot] + size - common)]
+            linked = others[100 * common >= percent * (full[pivot] + full[others] - common)]
             if len(linked):
                 joined = np.unique(np.append(label[linked], label[pivot]))
                 label[np.isin(label, joined)] = joined[0]
@@ -209,41 +230,65 @@ def _links(percent: int):
         group = group.sort_by("set_id")
         ids = group.column("set_id").to_numpy()
         values, sizes = _flat(group.column("shingles"))
-        label = link_region(values, sizes, percent)
+        keys, counts = _flat(group.column("keys"))
+        label = link_region(values, sizes, group.column("size").to_numpy(), keys, np.repeat(np.arange(len(ids)), counts), percent)
         joined = label != np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[label[joined]]})
     return run
 
 
-def _regions(members: DataFrame, percent: int) -> DataFrame:
-    """Split regions that are too large for one task: by pivots, then in pairs of blocks."""
-    done = None
-    for level in range(SPLITS + 1):
-        sizes = members.groupBy("region").agg(F.sum(F.size("shingles")).alias("total"))
-        large = materialize(sizes.where(F.col("total") > REGION_SHINGLES), "large-regions")
-        if large.isEmpty():
-            return members if done is None else done.union(members)
-        fits = members.join(large, "region", "left_anti")
-        done = fits if done is None else done.union(fits)
-        salt = F.pmod(F.xxhash64("set_id"), F.lit(_SALTS))
-        salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long")))
-        rest = members.withColumn("salt", salt).join(large.withColumn("salt", salts), ["region", "salt"])
-        if level < SPLITS:
-            place = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(PIVOTS))
-            pivots = (rest.groupBy("region", place.alias("place"))
-                      .agg(F.min_by("shingles", "set_id").alias("pivot"))
-                      .groupBy("region").agg(F.collect_list("pivot").alias("pivots")).withColumn("salt", salts))
-            split = rest.join(pivots, ["region", "salt"]).select("region", "set_id", "shingles", "pivots").mapInArrow(
-                _by_pivots(percent), "region long, set_id long, shingles array<long>")
-            members = materialize(split, "split-regions")
-        else:
-            # Each pair of blocks is a region, so that every two sets still meet.
-            blocks = F.ceil(2 * F.col("total") / REGION_SHINGLES).cast("long")
-            own = rest.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_id", F.lit("block")), F.col("blocks")))
-            pairs = own.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            return done.union(pairs.select(
-                F.xxhash64("region", F.least("own", "with"), F.greatest("own", "with")).alias("region"), "set_id", "shingles"))
-    return done
+def _split_by_pivots(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    salt = F.pmod(F.xxhash64("set_id"), F.lit(_SALTS))
+    return (members.withColumn("salt", salt).join(pivots, ["region", "salt"]).select(*_MEMBER, "pivots")
+            .mapInArrow(_by_pivots(percent), _MEMBER_SCHEMA))
+
+
+def _pivots(members: DataFrame, level: int) -> DataFrame:
+    place = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(PIVOTS))
+    return (members.groupBy("region", place.alias("place"))
+            .agg(F.min_by(F.struct("size", "shingles"), "set_id").alias("pivot"))
+            .groupBy("region").agg(F.collect_list("pivot").alias("pivots"))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long")))))
+
+
+def _large(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy("region").agg(F.sum(F.size("shingles").cast("long")).alias("total"))
+                       .where(F.col("total") > REGION_SHINGLES), "large-regions")
+
+
+def _regions(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """The sets of each region, with regions too large for one task split: around pivots
+    as long as that separates them, then in pairs of blocks."""
+    large = materialize(places.groupBy("region").agg(F.sum("size").alias("total"))
+                        .where(F.col("total") > REGION_SHINGLES), "large-regions")
+    places = places.select("set_id", "region")
+    if large.isEmpty():
+        return sets.join(places, "set_id").select(_MEMBER)
+    done = sets.join(places.join(large, "region", "left_anti"), "set_id").select(_MEMBER)
+    rest = materialize(sets.join(places.join(large, "region", "left_semi"), "set_id").select(_MEMBER), "large-region-sets")
+    common = rest.select(F.explode("shingles").alias("s")).groupBy("s").count().where("count > 1")
+    shared = rest.sparkSession.sparkContext.broadcast(membership_filter(common, "s"))
+    rest = materialize(rest.mapInArrow(_common_shingles(shared), _MEMBER_SCHEMA), "common-shingles")
+    for level in range(SPLITS):
+        pivots = materialize(_pivots(rest, level), "pivots")
+        # A look at some of the sets tells whether distances separate them at all; if most
+        # are near every border, copying them around would gain nothing.
+        some = rest.where(F.pmod(F.xxhash64("set_id", F.lit("look")), F.lit(16)) == 0)
+        if _split_by_pivots(some, pivots, percent).count() > 0.6 * PIVOTS * some.count():
+            break
+        split = materialize(_split_by_pivots(rest, pivots, percent), "split-regions")
+        large = _large(split)
+        done = done.union(split.join(large, "region", "left_anti"))
+        rest = split.join(large, "region", "left_semi")
+    # Each pair of blocks becomes a region, so that every two sets still meet.
+    large = _large(rest)
+    blocks = F.ceil(2 * F.col("total") / REGION_SHINGLES).cast("long")
+    own = rest.join(large, "region").withColumn("blocks", blocks).withColumn(
+        "own", F.pmod(F.xxhash64("set_id", F.lit("block")), F.col("blocks")))
+    pairs = own.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.xxhash64("region", F.least("own", "with"), F.greatest("own", "with"))
+    return done.union(rest.join(large, "region", "left_anti").select(_MEMBER)).union(
+        pairs.select(part.alias("region"), *_MEMBER[1:]))
 
 
 def group_similar(docs: DataFrame, carry: list[str], shingle_words: int = 5, percent: int = 80,
@@ -277,10 +322,13 @@ def group_similar(docs: DataFrame, carry: list[str], shingle_words: int = 5, per
     first = by_key.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     near = by_key.join(first, "key").where("set_id != first").select("set_id", "first").distinct()
     regions = connected_components(near, "set_id", "first")
-    sets = base.where(F.size("keys") > 0).groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    members = materialize(sets.join(regions.select(F.col("node").alias("set_id"), F.col("component").alias("region")), "set_id")
-                          .select("region", "set_id", "shingles"), "regions")
-    links = _regions(members, percent).groupBy("region").applyInArrow(_links(percent), "a long, b long")
+    open_sets = base.where(F.size("keys") > 0).groupBy("set_id")
+    places = open_sets.agg(F.first("n_shingles").alias("size")).join(
+        regions.select(F.col("node").alias("set_id"), F.col("component").alias("region")), "set_id")
+    sets = open_sets.agg(F.first(F.struct(F.col("n_shingles").alias("size"), "keys", "shingles")).alias("set")).select(
+        "set_id", "set.*")
+    links = _regions(sets, materialize(places, "regions"), percent).groupBy("region").applyInArrow(
+        _links(percent), "a long, b long")
     groups = connected_components(links, "a", "b")
     return base.drop("keys", "shingles").join(groups, base["set_id"] == groups["node"], "left").select(
         *[F.col(f"c{i}").alias(c) for i, c in enumerate(carry)], "n_shingles",
