@@ -120,10 +120,9 @@ def _finish(data: np.ndarray, offsets: np.ndarray, removed: np.ndarray) -> dict[
                               pa.array(spans[offsets[1:]] - spans[offsets[:-1]]), pa.array(kept, pa.string())]))
 
 
-def _names(data: np.ndarray, offsets: np.ndarray, shared, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """All names to compare of some texts by bucket, and where each bucket starts. One that
-    is there twice already stands twice; more often tells no more."""
-    values = [_to_compare(found, *shared)[0] for _, found in samples(data, offsets)]
+def _by_bucket(values: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names to compare by bucket, and where each bucket starts. One that is there twice
+    already stands twice; more often tells no more."""
     values = np.sort(np.concatenate([np.zeros(0, np.uint64), *values]))
     third = np.zeros(len(values), bool)
     third[2:] = values[2:] == values[:-2]
@@ -142,7 +141,7 @@ def _chunk_name(data: np.ndarray, offsets: np.ndarray) -> int:
 def _ask(shared, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in chunks(batches):
-            values, edges = _names(data, offsets, shared.value, buckets)
+            values, edges = _by_bucket([_to_compare(found, *shared.value)[0] for _, found in samples(data, offsets)], buckets)
             sent = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_chunk_name(data, offsets)] * len(sent), pa.int64()), pa.array(sent),
@@ -185,7 +184,8 @@ def _second_look(shared, buckets: int, carried: int):
         if not texts.num_rows:
             return pa.table(own | {k: pa.nulls(0, pa.int64()) for k in _RESULT[:3]} | {_RESULT[3]: pa.nulls(0, pa.string())})
         data, offsets = text_bytes(texts.column("text").combine_chunks())
-        names, edges = _names(data, offsets, shared.value, buckets)
+        looked = [(base, *_to_compare(found, *shared.value)) for base, found in samples(data, offsets)]
+        names, edges = _by_bucket([names for _, names, _, _ in looked], buckets)
         # Chunks of equal content are one here and ask alike.
         parts = {r["bucket"]: r["again"] for r in replies.to_pylist()}
         again = []
@@ -197,8 +197,7 @@ def _second_look(shared, buckets: int, carried: int):
             again.append(part[bits[:len(part)] > 0])
         again = np.unique(np.concatenate([np.zeros(0, np.uint64), *again]))
         edge = np.zeros(len(data) + 1, np.int32)
-        for base, found in samples(data, offsets):
-            values, low, high = _to_compare(found, *shared.value)
+        for base, values, low, high in looked:
             hit = np.isin(values, again)
             np.add.at(edge, base + low[hit], 1)
             np.add.at(edge, base + high[hit] + PASSAGE_BYTES, -1)
