@@ -17,9 +17,11 @@ _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 def json_object(body: Column) -> Column:
     """The body as a VARIANT when it is a JSON object; null for anything else
-    (empty, torn, plain text, a scalar or an array)."""
-    parsed = F.try_parse_json(body)
-    return F.when(body.rlike(r"^\s*\{"), parsed)
+    (empty, torn, plain text, a scalar or an array, an object with text after it)."""
+    # The parser stops after the first value; inside an array it has to read to the end.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(body.rlike(r"^\s*\{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def field(v: Column, path: str, type_: str = "string") -> Column:
@@ -42,7 +44,7 @@ def integer(v: Column, path: str) -> Column:
     kind = field_kind(v, path)
     text = F.try_variant_get(v, path, "string")
     return (F.when(kind.isin(_INTEGRAL), F.try_variant_get(v, path, "bigint"))
-            .when((kind == "STRING") & text.rlike(r"^[0-9]+$"),
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"),
                   text.try_cast("bigint")))
 
 

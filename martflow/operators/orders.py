@@ -130,11 +130,12 @@ def consumed_users(orders: DataFrame) -> DataFrame:
 
 
 def age_band(age, bands=DEFAULT_AGE_BANDS):
-    expr = None
-    for lower, label in sorted(bands, reverse=True):
-        cond = age >= lower
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(age.isNotNull(), expr)
+    """Label of the band an age lies in; the first band takes everything below the second."""
+    (_, first), *rest = sorted(bands)
+    band = F.lit(first)
+    for lower, label in rest:
+        band = F.when(age >= lower, F.lit(label)).otherwise(band)
+    return F.when(age.isNotNull(), band)
 
 
 def whole_years(birthday_text, on_date):

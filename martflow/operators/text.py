@@ -14,7 +14,7 @@ def space_tokens(line: Column) -> Column:
     """Tokens of a line split at every U+0020, trailing empty tokens dropped
     (leading and inner empty tokens stay as ''); only-space lines give none and
     the empty line gives one ''."""
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, r" +\z", "")
     return (F.when((line != "") & (trimmed == ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))
 

@@ -656,7 +656,7 @@ def order_status_latest(spark: SparkSession, folder: str) -> DataFrame:
 
     p = parse_single_row_envelope(_maxwell(spark, folder))
     changes = p.where(F.col("ok") & (F.col("tab") == "order_info")
-                      & F.col("op").isin("insert", "update", "bootstrap-insert")
+                      & F.col("op").isin("insert", "update")
                       & F.col("data_kind").startswith("OBJECT")).select(
         "msg_offset", "ts", J.integer(F.col("data"), "$.id").alias("id"),
         J.field(F.col("data"), "$.order_status").alias("order_status"))
@@ -677,7 +677,7 @@ FROM (
                CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
         FROM maxwell_log)
   WHERE json_extract_string(v, '$.table') = 'order_info'
-    AND json_extract_string(v, '$.type') IN ('insert', 'update', 'bootstrap-insert')
+    AND json_extract_string(v, '$.type') IN ('insert', 'update')
     AND json_type(v, '$.data') = 'OBJECT')
 WHERE id IS NOT NULL
 GROUP BY id

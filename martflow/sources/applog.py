@@ -36,9 +36,11 @@ def parse_app_log(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> Da
         F.when(F.col("_v").isNotNull(), start.isNotNull() & (start != "")).alias("is_start"),
         J.field(F.col("_v"), "$.page.page_id").alias("page_id"),
     ]
-    parsed = staged.select(*cols)
-    ok = F.coalesce((F.length("mid") > 0) & F.col("ts").isNotNull(), F.lit(False))
-    return compute_once(parsed.withColumn("ok", ok))
+    # A device id is text; a number or an object in its place names no device.
+    device = J.field_kind(F.col("_v"), "$.common.mid") == "STRING"
+    parsed = staged.select(*cols, device.alias("_device"))
+    ok = F.coalesce(F.col("_device") & (F.length("mid") > 0) & F.col("ts").isNotNull(), F.lit(False))
+    return compute_once(parsed.withColumn("ok", ok).drop("_device"))
 
 
 def is_json_object(body: Column) -> Column:

@@ -10,8 +10,8 @@ from martflow.operators.barrier import compute_once
 READING_COLUMNS = ["line_no", "id", "ts", "temperature"]
 
 # A number as the reading format allows it: optional minus, digits, optional fraction.
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_DIGITS = r"^[0-9]+$"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def parse_sensor_lines(raw: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
