@@ -243,7 +243,12 @@ def test_order_chain_with_incremental_arrival(spark, small_dir, work):
                            f"{work}/ck/lines")
         OJ.run_wide_build(spark, f"{work}/topics/orders", f"{work}/topics/lines",
                           f"{work}/wide", f"{work}/ck/wide")
-    assert rows(OJ.read_wide(spark, f"{work}/wide")) == rows(PC.order_wide_rows(spark, small_dir))
+    want = rows(PC.order_wide_rows(spark, small_dir))
+    assert rows(OJ.read_wide(spark, f"{work}/wide")) == want
+    # A backlog read a few files at a time, in any order, gives the same rows.
+    OJ.run_wide_build(spark, f"{work}/topics/orders", f"{work}/topics/lines", f"{work}/wide_again",
+                      f"{work}/ck/wide_again", max_files_per_trigger=3)
+    assert rows(OJ.read_wide(spark, f"{work}/wide_again")) == want
 
 
 @pytest.mark.parametrize("reach", [15.0, 600.0])
