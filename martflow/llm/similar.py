@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +22,10 @@ _SALTS = 32
 _MEMBER = ["region", "set_id", "size", "keys", "shingles"]
 _MEMBER_SCHEMA = "region long, set_id long, size long, keys array<long>, shingles array<long>"
 
-_CLASS_RATIO = 1.5
-
-
-@lru_cache
-def _classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of set sizes: their least size; and for a pair whose smaller set is in the
-    class, how many shingles can differ, into how many parts the shingles are dealt and
-    how often."""
-    least = [1]
-    while least[-1] < 1 << 40:
-        least.append(max(least[-1] + 1, int(least[-1] * _CLASS_RATIO)))
-    least = np.array(least, np.int64)
-    differ = (np.append(least[1:], least[-1] * 2) - 1) * (100 - percent) // percent
-    # Enough parts that a set fills more of them than can differ, even with some empty.
-    parts = np.where(differ < 16, 2 * differ + 14, differ + differ // 12 + 8)
-    return least, differ, parts, np.where(differ < 16, 3, 1)
+# Shingles are counted in this many slots, at one byte each when broadcast. Shingles that
+# share a slot share a count, which makes an order less apt but never wrong.
+_SLOT_BITS = 22
+_SLOTS_PER_ROW = 1 << 16
 
 
 def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,42 +49,25 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return _distinct(np.concatenate(values), np.concatenate(of))
 
 
-def region_keys(values: np.ndarray, owner: np.ndarray, sets: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which any two different sets that are ``percent`` alike share at least one.
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (mix(values, np.uint64(3)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+
 
-    All shingles are dealt into more parts than can differ between two such sets, so in
-    one part at least both hold the same shingles; its content is the key. Sets of other
-    sizes than the pair allows deal differently and do not meet.
+def region_keys(values: np.ndarray, owner: np.ndarray, sets: int, percent: int,
+                levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of which any two different sets that are ``percent`` alike share at least one.
+
+    With all shingles in one order, the first ones of each set suffice: as many as can be
+    missing from the other set, and one more. Rare shingles come first, by the
+    ``levels`` of their slots, so that passages many texts share bring few sets together.
     """
-    least, differ, parts, deals = _classes(percent)
     size = np.bincount(owner, minlength=sets)
-    own_class = np.searchsorted(least, size, "right") - 1
-    keys, of = [], []
-    for lower in (0, 1):
-        joined = own_class - lower
-        # With a smaller partner from the class below, its parts count.
-        use = (size > 0) & (joined >= 0)
-        if lower:
-            use &= -(-size * percent // 100) < least[np.maximum(own_class, 0)]
-        joined = np.maximum(joined, 0)
-        use &= differ[joined] > 0
-        for deal in range(int(deals.max())):
-            now = use & (deals[joined] > deal)
-            room = np.where(now, parts[joined], 0)
-            begin = np.cumsum(room) - room
-            mine = now[owner]
-            at, text = values[mine], owner[mine]
-            part = ((mix(at, np.uint64(deal)) >> np.uint64(32)) * room[text].astype(np.uint64)) >> np.uint64(32)
-            content = np.zeros(int(room.sum()), np.uint64)
-            np.add.at(content, begin[text] + part.astype(np.int64), mix(at, np.uint64(99)))
-            filled = np.flatnonzero(content)
-            text = np.searchsorted(begin + room, filled, "right")
-            keys.append(mix(mix(content[filled], (filled - begin[text]).astype(np.uint64)),
-                            (joined[text] * 8 + deal).astype(np.uint64)))
-            of.append(text)
-    keys, of = np.concatenate(keys), np.concatenate(of)
-    order = np.argsort(of, kind="stable")
-    return keys[order], of[order]
+    leading = np.where(size * (100 - percent) >= percent, size - -(-size * percent // 100) + 1, 0)
+    place = (levels[_slots(values)].astype(np.uint64) << np.uint64(56)) | (mix(values, np.uint64(4)) >> np.uint64(8))
+    order = np.lexsort([place, owner])
+    rank = np.arange(len(values)) - np.repeat(np.cumsum(size) - size, size)
+    first = order[rank < np.repeat(leading, size)]
+    return values[first], owner[first]
 
 
 def _set_ids(values: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
@@ -106,22 +76,46 @@ def _set_ids(values: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
     return mix(ids, np.bincount(owner, minlength=sets).astype(np.uint64))
 
 
-def _keys(size: int, percent: int):
+def _slot_counts(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in chunks(batches):
+            slots, counts = np.unique(_slots(shingle_sets(Words(data, offsets, SPACED_WORD), size)[0]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], names=["slot", "n"])
+    return run
+
+
+def _pack_levels(group: pa.Table) -> pa.Table:
+    slots = group.column("slot").to_numpy()
+    levels = np.zeros(_SLOTS_PER_ROW, np.uint8)
+    levels[slots % _SLOTS_PER_ROW] = np.minimum(4 * np.log2(group.column("n").to_numpy()), 255)
+    return pa.table({"part": pa.array([slots[0] // _SLOTS_PER_ROW], pa.int32()), "levels": [levels.tobytes()]})
+
+
+def frequency_levels(source: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each slot are, on a scale of logarithms: 4 MB for any corpus."""
+    counts = source.select("text").mapInArrow(_slot_counts(size), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    levels = np.zeros(1 << _SLOT_BITS, np.uint8)
+    for row in counts.groupBy(F.expr(f"slot div {_SLOTS_PER_ROW}")).applyInArrow(_pack_levels, "part int, levels binary").collect():
+        levels[row["part"] * _SLOTS_PER_ROW:][:_SLOTS_PER_ROW] = np.frombuffer(row["levels"], np.uint8)
+    return levels
+
+
+def _keys(size: int, percent: int, levels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             values, owner = shingle_sets(Words(data, offsets, SPACED_WORD), size)
-            ids = (_set_ids(values, owner, rows.num_rows) >> np.uint64(33)).astype(np.int32)
-            keys, of = region_keys(values, owner, rows.num_rows, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[of])], names=["key", "part_id"])
+            keys, of = region_keys(values, owner, rows.num_rows, percent, levels.value)
+            ids = _set_ids(values, owner, rows.num_rows).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[of])], names=["key", "set_id"])
     return run
 
 
-def _members(size: int, percent: int, shared, carried: int):
+def _members(size: int, percent: int, levels, shared, carried: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             n = rows.num_rows
             values, owner = shingle_sets(Words(data, offsets, SPACED_WORD), size)
-            keys, of = region_keys(values, owner, n, percent)
+            keys, of = region_keys(values, owner, n, percent, levels.value)
             met = in_filter(shared.value, keys)
             keys, of = keys[met], of[met]
             hits = np.bincount(of, minlength=n)
@@ -303,19 +297,21 @@ def group_similar(docs: DataFrame, carry: list[str], shingle_words: int = 5, per
 
     Equal sets are one node, however many copies there are. Unrelated documents are all
     at distance one from any pivot, where the triangle inequality cannot tell them
-    apart; so sets first meet through keys that alike sets are sure to share. What is
+    apart; so sets first meet through rare shingles that alike sets are sure to share. What is
     connected that way is a region of the metric space. Large regions are split around
     pivots, with copies of what lies near a border, again and again, and in blocks where
     all distances are alike. Each part is joined exactly within a task.
     """
     source = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)],
                          F.col(text).cast("string").alias("text"))
-    met = (source.select("text").mapInArrow(_keys(shingle_words, percent), "key long, part_id int")
-           .groupBy("key").agg(F.min("part_id").alias("low"), F.max("part_id").alias("high")).where("low < high"))
-    shared = docs.sparkSession.sparkContext.broadcast(membership_filter(met, "key"))
+    context = docs.sparkSession.sparkContext
+    levels = context.broadcast(frequency_levels(source, shingle_words))
+    met = (source.select("text").mapInArrow(_keys(shingle_words, percent, levels), "key long, set_id long")
+           .groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high"))
+    shared = context.broadcast(membership_filter(met, "key"))
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in source.schema.fields[:-1])
     base = materialize(source.mapInArrow(
-        _members(shingle_words, percent, shared, len(carry)),
+        _members(shingle_words, percent, levels, shared, len(carry)),
         f"{schema}set_id long, n_shingles long, keys array<long>, shingles array<long>"), "shingle-sets")
 
     by_key = base.where(F.size("keys") > 0).select("set_id", F.explode("keys").alias("key")).distinct()
