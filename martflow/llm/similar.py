@@ -24,8 +24,8 @@ _MEMBER_SCHEMA = "region long, set_id long, size long, keys array<long>, shingle
 
 # Shingles are counted in this many slots, at one byte each when broadcast. Shingles that
 # share a slot share a count, which makes an order less apt but never wrong.
-_SLOT_BITS = 22
-_SLOTS_PER_ROW = 1 << 16
+_SLOT_BITS = 24
+_PART_BITS = 14  # slots counted in one group
 
 
 def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,24 +50,43 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slots(values: np.ndarray) -> np.ndarray:
-    return (mix(values, np.uint64(3)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+    return (mix(values, np.uint64(3)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _size_classes(percent: int) -> np.ndarray:
+    """The least size of each class, such that a set and one ``percent`` alike are of the
+    same class or of neighbouring ones."""
+    least = [1]
+    while least[-1] < 1 << 40:
+        least.append(max(least[-1] + 1, least[-1] * 100 // percent))
+    return np.array(least)
 
 
 def region_keys(values: np.ndarray, owner: np.ndarray, sets: int, percent: int,
                 levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of which any two different sets that are ``percent`` alike share at least one.
+    """Keys of which any two different sets that are ``percent`` alike share at least one.
 
     With all shingles in one order, the first ones of each set suffice: as many as can be
     missing from the other set, and one more. Rare shingles come first, by the
     ``levels`` of their slots, so that passages many texts share bring few sets together.
+    A key is such a shingle with the size class of the smaller set of a pair.
     """
     size = np.bincount(owner, minlength=sets)
-    leading = np.where(size * (100 - percent) >= percent, size - -(-size * percent // 100) + 1, 0)
+    fewest = -(-size * percent // 100)
+    leading = np.where(size * (100 - percent) >= percent, size - fewest + 1, 0)
     place = (levels[_slots(values)].astype(np.uint64) << np.uint64(56)) | (mix(values, np.uint64(4)) >> np.uint64(8))
     order = np.lexsort([place, owner])
     rank = np.arange(len(values)) - np.repeat(np.cumsum(size) - size, size)
     first = order[rank < np.repeat(leading, size)]
-    return values[first], owner[first]
+    values, owner = values[first], owner[first]
+    least = _size_classes(percent)
+    own = np.searchsorted(least, size, "right") - 1
+    below = (fewest < least[own])[owner]
+    keys = np.concatenate([mix(values, own[owner].astype(np.uint64)),
+                           mix(values[below], (own[owner[below]] - 1).astype(np.uint64))])
+    of = np.concatenate([owner, owner[below]])
+    order = np.argsort(of, kind="stable")
+    return keys[order], of[order]
 
 
 def _set_ids(values: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
@@ -76,28 +95,34 @@ def _set_ids(values: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
     return mix(ids, np.bincount(owner, minlength=sets).astype(np.uint64))
 
 
-def _slot_counts(size: int):
+def _slots_by_part(size: int):
+    """The slot of every shingle, as two bytes within its part of the slots."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in chunks(batches):
-            slots, counts = np.unique(_slots(shingle_sets(Words(data, offsets, SPACED_WORD), size)[0]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], names=["slot", "n"])
+            slots = np.sort(_slots(shingle_sets(Words(data, offsets, SPACED_WORD), size)[0]))
+            parts, starts = np.unique(slots >> _PART_BITS, return_index=True)
+            within = np.split((slots & ((1 << _PART_BITS) - 1)).astype(np.uint16), starts[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), pa.array([w.tobytes() for w in within[:len(parts)]], pa.binary())], names=["part", "slots"])
     return run
 
 
-def _pack_levels(group: pa.Table) -> pa.Table:
-    slots = group.column("slot").to_numpy()
-    levels = np.zeros(_SLOTS_PER_ROW, np.uint8)
-    levels[slots % _SLOTS_PER_ROW] = np.minimum(4 * np.log2(group.column("n").to_numpy()), 255)
-    return pa.table({"part": pa.array([slots[0] // _SLOTS_PER_ROW], pa.int32()), "levels": [levels.tobytes()]})
+def _levels_of_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << _PART_BITS, np.int64)
+    for batch in batches:
+        slots = np.frombuffer(b"".join(batch.column("slots").to_pylist()), np.uint16)
+        counts += np.bincount(slots, minlength=len(counts))
+    levels = np.minimum(4 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()])], names=["part", "levels"])
 
 
 def frequency_levels(source: DataFrame, size: int) -> np.ndarray:
-    """How common the shingles of each slot are, on a scale of logarithms: 4 MB for any corpus."""
-    counts = source.select("text").mapInArrow(_slot_counts(size), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    levels = np.zeros(1 << _SLOT_BITS, np.uint8)
-    for row in counts.groupBy(F.expr(f"slot div {_SLOTS_PER_ROW}")).applyInArrow(_pack_levels, "part int, levels binary").collect():
-        levels[row["part"] * _SLOTS_PER_ROW:][:_SLOTS_PER_ROW] = np.frombuffer(row["levels"], np.uint8)
-    return levels
+    """How common the shingles of each slot are, on a scale of logarithms: 16 MB for any corpus."""
+    levels = np.zeros((1 << _SLOT_BITS - _PART_BITS, 1 << _PART_BITS), np.uint8)
+    for row in (source.select("text").mapInArrow(_slots_by_part(size), "part int, slots binary")
+                .groupBy("part").applyInArrow(_levels_of_part, "part int, levels binary").collect()):
+        levels[row["part"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.reshape(-1)
 
 
 def _keys(size: int, percent: int, levels):
