@@ -26,6 +26,7 @@ _MEMBER_SCHEMA = "region long, set_id long, size long, keys array<long>, shingle
 # share a slot share a count, which makes an order less apt but never wrong.
 _SLOT_BITS = 24
 _PART_BITS = 14  # slots counted in one group
+_SHORT = np.uint64(24)  # bits that keys and names of sets do without where only their number matters
 
 
 def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,30 +64,38 @@ def _size_classes(percent: int) -> np.ndarray:
 
 
 def region_keys(values: np.ndarray, owner: np.ndarray, sets: int, percent: int,
-                levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which any two different sets that are ``percent`` alike share at least one.
+                levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys through which any two different sets that are ``percent`` alike meet.
 
     With all shingles in one order, the first ones of each set suffice: as many as can be
-    missing from the other set, and one more. Rare shingles come first, by the
-    ``levels`` of their slots, so that passages many texts share bring few sets together.
-    A key is such a shingle with the size class of the smaller set of a pair.
+    missing from the other set, and as many more as the two then surely share. Rare
+    shingles come first, by the ``levels`` of their slots, so that passages many texts
+    share bring few sets together. A key is such a shingle with the size class of the
+    smaller set of a pair. Set i is the smaller one in group 2 i and the larger one in
+    group 2 i + 1. Returned are the keys, their groups, and how many keys of each group
+    a partner shares at least.
     """
     size = np.bincount(owner, minlength=sets)
     fewest = -(-size * percent // 100)
-    leading = np.where(size * (100 - percent) >= percent, size - fewest + 1, 0)
     place = (levels[_slots(values)].astype(np.uint64) << np.uint64(56)) | (mix(values, np.uint64(4)) >> np.uint64(8))
     order = np.lexsort([place, owner])
     rank = np.arange(len(values)) - np.repeat(np.cumsum(size) - size, size)
-    first = order[rank < np.repeat(leading, size)]
-    values, owner = values[first], owner[first]
     least = _size_classes(percent)
     own = np.searchsorted(least, size, "right") - 1
-    below = (fewest < least[own])[owner]
-    keys = np.concatenate([mix(values, own[owner].astype(np.uint64)),
-                           mix(values[below], (own[owner[below]] - 1).astype(np.uint64))])
-    of = np.concatenate([owner, owner[below]])
-    order = np.argsort(of, kind="stable")
-    return keys[order], of[order]
+    keys, groups, need = [], [], np.ones(2 * sets, np.int64)
+    for larger in (0, 1):
+        joined = np.maximum(own - larger, 0)
+        shared = 1 + least[joined] * percent // 5000
+        use = size * (100 - percent) >= percent
+        if larger:
+            use &= fewest < least[own]
+        first = order[rank < np.repeat(np.where(use, size - fewest + shared, 0), size)]
+        keys.append(mix(values[first], joined[owner[first]].astype(np.uint64)))
+        groups.append(2 * owner[first] + larger)
+        need[larger::2] = shared
+    keys, groups = np.concatenate(keys), np.concatenate(groups)
+    order = np.argsort(groups, kind="stable")
+    return keys[order], groups[order], need
 
 
 def _set_ids(values: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
@@ -129,9 +138,10 @@ def _keys(size: int, percent: int, levels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             values, owner = shingle_sets(Words(data, offsets, SPACED_WORD), size)
-            keys, of = region_keys(values, owner, rows.num_rows, percent, levels.value)
-            ids = _set_ids(values, owner, rows.num_rows).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[of])], names=["key", "set_id"])
+            keys, groups, _ = region_keys(values, owner, rows.num_rows, percent, levels.value)
+            ids = _set_ids(values, owner, rows.num_rows) >> _SHORT
+            yield pa.RecordBatch.from_arrays([pa.array(((keys << _SHORT) >> _SHORT).view(np.int64)),
+                                              pa.array(ids[groups // 2].view(np.int64))], names=["key", "part_id"])
     return run
 
 
@@ -140,10 +150,10 @@ def _members(size: int, percent: int, levels, shared, carried: int):
         for rows, data, offsets in chunks(batches):
             n = rows.num_rows
             values, owner = shingle_sets(Words(data, offsets, SPACED_WORD), size)
-            keys, of = region_keys(values, owner, n, percent, levels.value)
+            keys, groups, need = region_keys(values, owner, n, percent, levels.value)
             met = in_filter(shared.value, keys)
-            keys, of = keys[met], of[met]
-            hits = np.bincount(of, minlength=n)
+            met &= (np.bincount(groups[met], minlength=2 * n) >= need)[groups]
+            keys, hits = keys[met], np.bincount(groups[met] // 2, minlength=n)
             kept = (hits > 0)[owner]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[:carried], pa.array(_set_ids(values, owner, n).view(np.int64)),
@@ -331,8 +341,8 @@ def group_similar(docs: DataFrame, carry: list[str], shingle_words: int = 5, per
                          F.col(text).cast("string").alias("text"))
     context = docs.sparkSession.sparkContext
     levels = context.broadcast(frequency_levels(source, shingle_words))
-    met = (source.select("text").mapInArrow(_keys(shingle_words, percent, levels), "key long, set_id long")
-           .groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high"))
+    met = (source.select("text").mapInArrow(_keys(shingle_words, percent, levels), "key long, part_id long")
+           .groupBy("key").agg(F.min("part_id").alias("low"), F.max("part_id").alias("high")).where("low < high"))
     shared = context.broadcast(membership_filter(met, "key"))
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in source.schema.fields[:-1])
     base = materialize(source.mapInArrow(
