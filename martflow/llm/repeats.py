@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,8 +161,12 @@ def _twice(bucket: pa.Table) -> pa.Table:
 
 
 def _first_look(shared, carried: int):
-    """Finish texts without anything to compare; the others keep their text."""
+    """Finish texts without anything to compare; the others keep their text.
+
+    ``copy`` differs between chunks, also between those of equal content.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy = TaskContext.get().partitionId() << 33
         for rows, data, offsets in chunks(batches):
             open_ = np.zeros(rows.num_rows, bool)
             for base, found in samples(data, offsets):
@@ -170,11 +175,13 @@ def _first_look(shared, carried: int):
             sums = [None if o else hashlib.sha256(data[a:b].tobytes()).hexdigest()
                     for o, a, b in zip(open_, offsets[:-1], offsets[1:])]
             texts = [t if o else None for o, t in zip(open_, rows.column("text").to_pylist())]
+            copy += 1
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[:carried], pa.array(texts, pa.string()),
                  pa.array([_chunk_name(data, offsets)] * rows.num_rows, pa.int64()),
+                 pa.array([copy] * rows.num_rows, pa.int64()),
                  pa.array(np.diff(offsets)), pa.array(sums, pa.string())],
-                names=[*rows.schema.names[:carried], "text", "chunk", "n_bytes", "kept_sha256"])
+                names=[*rows.schema.names[:carried], "text", "chunk", "copy", "n_bytes", "kept_sha256"])
     return run
 
 
@@ -186,7 +193,6 @@ def _second_look(shared, buckets: int, carried: int):
         data, offsets = text_bytes(texts.column("text").combine_chunks())
         looked = [(base, *_to_compare(found, *shared.value)) for base, found in samples(data, offsets)]
         names, edges = _by_bucket([names for _, names, _, _ in looked], buckets)
-        # Chunks of equal content are one here and ask alike.
         parts = {r["bucket"]: r["again"] for r in replies.to_pylist()}
         again = []
         for b in np.flatnonzero(np.diff(edges)):
@@ -236,15 +242,22 @@ def remove_repeats(docs: DataFrame, carry: list[str], text: str = "text") -> Dat
     replies = (source.mapInArrow(_ask(shared, buckets), "chunk long, bucket long, names binary").groupBy("bucket")
                .applyInArrow(_twice, "chunk long, bucket long, again binary"))
     first = source.mapInArrow(_first_look(shared, len(carry)), ", ".join(
-        [*carried, "text string, chunk long, n_bytes long, kept_sha256 string"]))
+        [*carried, "text string, chunk long, copy long, n_bytes long, kept_sha256 string"]))
     own = [f"c{i}" for i in range(len(carry))]
     first = materialize(first, "texts-to-compare")
-    second = first.where("text is not null").select(*own, "text", "chunk").groupBy("chunk").cogroup(
+    # Chunks of equal content share a name. Each of their texts stands in another chunk
+    # too, so all of its passages are repeated and there is nothing left to compare.
+    copied = first.groupBy("chunk").agg((F.min("copy") < F.max("copy")).alias("copied")).where("copied").select("chunk")
+    gone = first.where("kept_sha256 is null").join(copied, "chunk", "left_semi").select(
+        *own, "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+        F.lit(hashlib.sha256().hexdigest()).alias("kept_sha256"))
+    single = first.where("text is not null").join(copied, "chunk", "left_anti")
+    second = single.select(*own, "text", "chunk").groupBy("chunk").cogroup(
         replies.groupBy("chunk")).applyInArrow(_second_look(shared, buckets, len(carry)), ", ".join(
             [*carried, "n_bytes long, n_removed long, n_spans long, kept_sha256 string"]))
     none = F.lit(0).cast("long")
     done = first.where("text is null").select(*own, "n_bytes", none.alias("n_removed"), none.alias("n_spans"), "kept_sha256")
-    return done.union(second).withColumnsRenamed({f"c{i}": c for i, c in enumerate(carry)})
+    return done.union(gone).union(second).withColumnsRenamed({f"c{i}": c for i, c in enumerate(carry)})
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_long_texts_are_named_in_pieces(spark, monkeypatch):
     assert found(repeats.remove_repeats(df, ["doc_id"])) == without_repeats(docs)
 
 
+def test_equal_texts_in_partitions_of_their_own(spark):
+    r = random.Random(5)
+    text, long = ("".join(r.choices("abcdefgh ", k=n)) for n in (5_000, (1 << 20) + 5_000))
+    docs = [(1, text), (2, text), (3, text[:1_000] + "X"), (4, long), (5, long)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(docs, len(docs)), "doc_id long, text string")
+    got = found(repeats.remove_repeats(df, ["doc_id"]))
+    assert got[:3] == without_repeats(docs[:3])
+    assert [r[:4] for r in got[3:]] == [(i, len(long), len(long), 1) for i in (4, 5)]
+
+
 def test_empty_table(spark):
     assert found(repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"])) == []
 
