@@ -49,3 +49,17 @@ def test_weights_lift_small_sources(spark):
     docs = spark.createDataFrame([("a",)] * 900 + [("b",)] * 90 + [(None,)] * 10, "source string")
     w = target_weights(docs)
     assert sum(w.values()) == 10_000 and w["a"] < 9_000 and w["b"] > 900 and w[""] > 100
+
+
+def test_many_small_sources_keep_their_own_weights(spark):
+    sizes = {"big": 2000, **{f"s{i}": (8, 12, 21)[i % 3] for i in range(1500)}}
+    docs = spark.createDataFrame([(f"{k}-{i}", k) for k, n in sizes.items() for i in range(n)], "doc_id string, source string")
+    weights, total = target_weights(docs), sum(n ** 0.7 for n in sizes.values())
+    assert abs(weights["big"] - 10_000 * 2000 ** 0.7 / total) < 1 and sum(weights.values()) == 10_000
+    mixed = mix_sources(docs, weights, block_docs=1).select("source", "mix_position").collect()
+    assert len({r.mix_position for r in mixed}) == len(mixed) == sum(sizes.values())
+    pool, done = total - 2000 ** 0.7, Counter()
+    for r in sorted(mixed, key=lambda r: r.mix_position):
+        part = weights["big"] if r.source == "big" else weights[""] * sizes[r.source] ** 0.7 / pool
+        assert abs(done[r.source] - r.mix_position * part / 10_000) < (1 if r.source == "big" else 3)
+        done[r.source] += 1
