@@ -34,10 +34,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold ten words in a row of a benchmark item, or that consist
+    mostly of a shorter one."""
     found = find_passages(docs.withColumn("text_key", F.xxhash64("text")), document_table(spark, sf_dir, "benchmark"),
                           ["text_key"])
-    bad = found.where("n_hit > 0").select("text_key").distinct()
+    bad = found.where("leaks").select("text_key").distinct()
     return docs.join(bad, F.xxhash64(docs["text"]) == bad["text_key"], "left_anti")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.shared import (ALNUM_WORD, Words, chunks, document_table, in_filter,
@@ -116,7 +116,9 @@ def find_passages(docs: DataFrame, items: DataFrame, carry: list[str],
     passages confirms these and names their items.
 
     Returns one row per document row: the ``carry`` columns, ``n_words``, ``spans``
-    (start and end word of each hit run), ``n_hit``, ``item_ids`` (sorted, distinct).
+    (start and end word of each hit run), ``n_hit``, ``item_ids`` (sorted, distinct) and
+    ``leaks``: whether it holds a passage of ten words, or one shorter item fills more
+    than half of it. A short item may be a common phrase, which alone says little.
     Null and empty texts have no words; repeated rows each get their own result;
     an item without an id marks words but is not named. Other columns are ignored.
     """
@@ -142,22 +144,30 @@ def find_passages(docs: DataFrame, items: DataFrame, carry: list[str],
     passages = (bench.select(F.explode("windows").alias("window"), "item_id")
                 .groupBy("window").agg(F.collect_set("item_id").alias("ids"))
                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    hits = (candidates.join(passages.withColumn("salt", F.col("salt").cast("long")), ["window", "salt"])
-            .groupBy("row_id")
+    hits = candidates.join(passages.withColumn("salt", F.col("salt").cast("long")), ["window", "salt"])
+    filled = F.lit(0).cast("long")
+    if lengths and lengths[0] < PASSAGE_WORDS:
+        # Words that one item covers: its places may overlap.
+        item = Window.partitionBy("row_id", "window")
+        hits = hits.withColumn("fresh", F.least("length", F.lead("start").over(item.orderBy("start")) - F.col("start")))
+        filled = F.sum("fresh").over(item)
+    hits = (hits.withColumn("filled", filled).groupBy("row_id")
             .agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("runs"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids")))
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids"),
+                 F.max("length").alias("longest"), F.max("filled").alias("filled")))
     merged = """aggregate(runs, cast(array() as array<struct<start:int,end:int>>), (done, r) ->
         if(size(done) > 0 and r.start <= element_at(done, -1).end,
            concat(slice(done, 1, size(done) - 1), array(named_struct(
                'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, r.end)))),
            concat(done, array(r))))"""
-    hits = hits.select("row_id", F.expr(merged).alias("spans"), "item_ids")
+    hits = hits.select("row_id", F.expr(merged).alias("spans"), "item_ids", "longest", "filled")
     joined = found.drop("candidates").join(hits, "row_id", "left")
     return joined.select(
         *[F.col(f"c{i}").alias(c) for i, c in enumerate(carry)], "n_words",
         F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("spans"),
         F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.expr("cast(array() as array<string>)")).alias("item_ids"))
+        F.coalesce("item_ids", F.expr("cast(array() as array<string>)")).alias("item_ids"),
+        F.coalesce((F.col("longest") >= PASSAGE_WORDS) | (2 * F.col("filled") > F.col("n_words")), F.lit(False)).alias("leaks"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,3 +28,13 @@ def test_stages_on_odd_rows(spark, small_dir):
                 assert out.schema.names == docs.schema.names
         assert left == ({"language": 4, "similar": 5, "benchmark": 7, "personal data": 7, "mixture": 7}
                         if docs.count() else dict.fromkeys(left, 0))
+
+
+def test_short_benchmark_items_drop_only_their_copies(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(12))
+    items = [("a", "The"), ("b", "yes it is"), ("c", passage)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = [(1, "the cat sat on the mat"), (2, "the"), (3, "Yes, it is! Yes, it is! Or no"), (4, "he said yes it is late now"),
+            (5, "a long text about " + passage + " and much more " * 20), (6, "nothing of it"), (7, None), (8, "the " * 9 + "end " * 10)]
+    out = corpus_pipeline.drop_benchmark_texts(spark, spark.createDataFrame(docs, "doc_id int, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in out.collect()) == [1, 4, 6, 7, 8]
