@@ -16,8 +16,18 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+"
 # Digits with single blanks or hyphens between them: runs of 16 to 19 digits.
 CARD = (r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])")
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Country, two check digits, 11 to 30 letters or digits, in blocks of four or unbroken.
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+# Characters of an account number by country: it ends there, whatever follows a blank.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# Country, two check digits, then letters or digits, with single blanks or unbroken.
+IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}"
+    for size, names in _IBAN_COUNTRIES.items()) + r")(?![A-Za-z0-9])"
 # United States social security numbers, which have no check digit.
 SSN = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 
@@ -81,14 +91,17 @@ def _confirmed(kind: str, match: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind with code point positions, by start."""
     pattern = _PATTERNS[kind]
-    between = F.split(text, pattern)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # What looks like an account number may reach into a real one, so these are proposed
+    # at every start. The blank in front keeps a first piece where the text starts with one.
+    every = kind == "iban"
+    between = F.split(F.concat(F.lit(" "), text), f"(?={pattern})") if every else F.split(text, pattern)
+    matches = F.regexp_extract_all(text, F.lit(f"(?=({pattern}))" if every else pattern), F.lit(int(every)))
     placed = F.aggregate(
         F.arrays_zip(between.alias("gap"), matches.alias("match")),
-        F.struct(F.lit(0).alias("at"), F.expr(
+        F.struct(F.lit(-1 if every else 0).alias("at"), F.expr(
             "cast(array() as array<struct<start:int,end:int,match:string,gap:string>>)").alias("found")),
         lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
+            (done["at"] + F.length(x["gap"]) + (F.lit(0) if every else F.coalesce(F.length(x["match"]), F.lit(0)))).alias("at"),
             F.when(x["match"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(F.struct(
                 (done["at"] + F.length(x["gap"])).alias("start"),
                 (done["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),

@@ -34,6 +34,15 @@ def test_checksums_and_context(spark):
     assert plain.spans[0].score < near.spans[0].score
 
 
+def test_account_numbers_end_by_country(spark):
+    # Made up for the test: sample account numbers that belong to nobody.
+    de, gb = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{de} Please", f"{de} BIC", f"{de} 12 EUR", f"{gb} {de} {gb}", "NO12 1234567 DE89 3704 0044 0532 0130 00 OK", f"{de}1"]
+    got = [[s.value for s in r.spans if s.kind == "iban"] for r in found(spark, texts).values()]
+    assert got == [[de], [de], [de], [gb, de, gb], ["DE89 3704 0044 0532 0130 00"], []]
+    assert all(s.value == texts[r.id][s.start:s.end] for r in found(spark, texts).values() for s in r.spans)
+
+
 def test_redaction_keeps_the_rest(spark):
     df = spark.createDataFrame([("é a@b.cd, 1.2.3.4!", 1), (None, 2), ("clean", 3)], "text string, spans int")
     out = redact(find_personal_data(df, into="found"), spans="found").drop("found").collect()
