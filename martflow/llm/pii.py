@@ -88,6 +88,34 @@ def _confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _near(gaps: Column, join) -> Column:
+    """The text that leads up to the end of each gap, after an empty one. Gaps without
+    letters or digits only separate the entries of a list and take up no room."""
+    return F.aggregate(gaps, F.array(F.lit("")), lambda done, gap: F.concat(done, F.array(
+        F.when(gap.rlike(r"[\p{L}\p{N}]"), join(F.element_at(done, -1), gap)).otherwise(F.element_at(done, -1)))))
+
+
+def _surrounded(gaps: Column, matches: Column, every: bool) -> Column:
+    """Each match with its place and the text before and after it, other matches left out."""
+    placed = F.aggregate(
+        F.arrays_zip(gaps.alias("gap"), matches.alias("match")),
+        F.struct(F.lit(-1 if every else 0).alias("at"), F.expr(
+            "cast(array() as array<struct<start:int,end:int,match:string>>)").alias("found")),
+        lambda done, x: F.struct(
+            (done["at"] + F.length(x["gap"]) + (F.lit(0) if every else F.coalesce(F.length(x["match"]), F.lit(0)))).alias("at"),
+            F.when(x["match"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(F.struct(
+                (done["at"] + F.length(x["gap"])).alias("start"),
+                (done["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
+                x["match"].alias("match"))))).alias("found")))["found"]
+    if every:  # here a match stands at the start of the gap behind it
+        gaps = F.transform(gaps, lambda gap, i: F.when(i == 0, gap).otherwise(
+            F.substr(gap, F.length(F.get(matches, i - 1)) + 1)))
+    before = _near(gaps, lambda last, gap: F.right(F.concat(last, F.lit(" "), gap), F.lit(_CONTEXT_CHARS)))
+    after = F.reverse(_near(F.reverse(gaps), lambda last, gap: F.left(F.concat(gap, F.lit(" "), last), F.lit(_CONTEXT_CHARS))))
+    size = F.size(matches)
+    return F.arrays_zip(placed.alias("span"), F.slice(before, 2, size).alias("before"), F.slice(after, 2, size).alias("after"))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind with code point positions, by start."""
     pattern = _PATTERNS[kind]
@@ -96,23 +124,17 @@ def _spans(text: Column, kind: str) -> Column:
     every = kind == "iban"
     between = F.split(F.concat(F.lit(" "), text), f"(?={pattern})") if every else F.split(text, pattern)
     matches = F.regexp_extract_all(text, F.lit(f"(?=({pattern}))" if every else pattern), F.lit(int(every)))
-    placed = F.aggregate(
-        F.arrays_zip(between.alias("gap"), matches.alias("match")),
-        F.struct(F.lit(-1 if every else 0).alias("at"), F.expr(
-            "cast(array() as array<struct<start:int,end:int,match:string,gap:string>>)").alias("found")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + (F.lit(0) if every else F.coalesce(F.length(x["match"]), F.lit(0)))).alias("at"),
-            F.when(x["match"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(F.struct(
-                (done["at"] + F.length(x["gap"])).alias("start"),
-                (done["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                x["match"].alias("match"),
-                F.right(x["gap"], F.lit(_CONTEXT_CHARS)).alias("gap"))))).alias("found")))["found"]
+    # An array of one, so that each text is searched once for all uses of the result.
+    found = F.flatten(F.transform(F.array(F.struct(between.alias("gaps"), matches.alias("matches"))),
+                                  lambda x: _surrounded(x["gaps"], x["matches"], every)))
     scored = F.transform(
-        F.filter(placed, lambda s: _confirmed(kind, s["match"])),
+        F.filter(found, lambda s: _confirmed(kind, s["span"]["match"])),
         lambda s: F.struct(
-            F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("value"),
+            F.lit(kind).alias("kind"), s["span"]["start"].alias("start"), s["span"]["end"].alias("end"),
+            s["span"]["match"].alias("value"),
             F.least(F.lit(1.0), F.lit(_SCORE[kind]) + F.when(
-                F.lower(s["gap"]).rlike(_CONTEXT[kind]), F.lit(_CONTEXT_BONUS)).otherwise(F.lit(0.0))).alias("score")))
+                F.lower(F.concat(s["before"], F.lit(" "), s["after"])).rlike(_CONTEXT[kind]),
+                F.lit(_CONTEXT_BONUS)).otherwise(F.lit(0.0))).alias("score")))
     return F.filter(scored, lambda s: s["score"] >= MIN_SCORE)
 
 

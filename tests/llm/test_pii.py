@@ -43,6 +43,14 @@ def test_account_numbers_end_by_country(spark):
     assert all(s.value == texts[r.id][s.start:s.end] for r in found(spark, texts).values() for s in r.spans)
 
 
+def test_context_reaches_over_lists_and_follows(spark):
+    # Made up for the test: security numbers that belong to nobody.
+    numbers = [f"123-45-{i}" for i in range(6000, 6030)]
+    texts = ["SSN: 123-45-6789, 234-56-7890", "123-45-6789 (SSN)", "SSN:\n- " + "\n- ".join(numbers), ", ".join(numbers) + " (SSN)",
+             "part 123-45-6789, 234-56-7890", "SSN of " + "another thing " * 5 + "123-45-6789"]
+    assert [len(r.spans) for r in found(spark, texts).values()] == [2, 1, 30, 30, 0, 0]
+
+
 def test_redaction_keeps_the_rest(spark):
     df = spark.createDataFrame([("é a@b.cd, 1.2.3.4!", 1), (None, 2), ("clean", 3)], "text string, spans int")
     out = redact(find_personal_data(df, into="found"), spans="found").drop("found").collect()
