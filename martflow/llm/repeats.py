@@ -155,9 +155,11 @@ def _twice(bucket: pa.Table) -> pa.Table:
     """For each chunk, which of the names it sent occur twice or more in all, as bits."""
     sent = [np.frombuffer(v.as_buffer(), np.uint64) for v in bucket.column("names")]
     values = np.sort(np.concatenate(sent))
-    again = np.unique(values[1:][values[1:] == values[:-1]])
+    # The last place stands for names that are higher than all repeated ones.
+    again = np.append(np.unique(values[1:][values[1:] == values[:-1]]), np.uint64(0))
+    hits = [again[np.searchsorted(again[:-1], v)] == v for v in sent]
     return pa.table({"chunk": bucket.column("chunk"), "bucket": bucket.column("bucket"),
-                     "again": pa.array([np.packbits(np.isin(v, again)).tobytes() for v in sent], pa.binary())})
+                     "again": pa.array([np.packbits(h).tobytes() for h in hits], pa.binary())})
 
 
 def _first_look(shared, carried: int):
