@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.shared import (SPACED_WORD, Words, byte_classes, chunks, document_table,
-                                 labelled_sample, materialize)
+                                 materialize, sample_labels)
 
-SAMPLE_ROWS = 20_000  # labelled texts that the text classifier is fitted on
+SAMPLE_ROWS = 10_000  # labelled texts of each class that the text classifier is fitted on
 SITE_LEVELS = [["source"], ["source", "lang"]]  # site, then the paths within it
 
 _SYMBOL = byte_classes(lambda b: chr(b) in "#$%&*+/<=>@[\\]^_`{|}~")
@@ -57,11 +57,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [rows.column("quality"), pa.array(list(found), pa.list_(pa.float64()))], names=["quality", "features"])
 
 
-def learn_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Weights of the text features, by logistic regression on rows with ``text`` and
-    ``quality`` (0 or 1; rows with a null are left out)."""
+def learn_quality(labelled: DataFrame) -> np.ndarray:
+    """Weights of the text features, by logistic regression on a bounded sample of rows with
+    ``text`` and ``quality`` (0 or 1; rows with a null are left out)."""
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("quality").cast("int").alias("quality")).dropna()
-    seen = labelled_sample(rows, sample_rows).mapInArrow(_features, "quality int, features array<double>").toPandas()
+    seen = rows.mapInArrow(_features, "quality int, features array<double>").toPandas()
     weights = np.zeros(_FEATURES)
     if len(seen):
         x, y = np.vstack(seen["features"]), seen["quality"].to_numpy()
@@ -145,6 +145,6 @@ def score_quality(docs: DataFrame, weights: np.ndarray, levels: list[list[str]]
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, and whether it is good enough to keep."""
     docs = document_table(spark, folder)
-    labels = document_table(spark, folder, "labels").select("doc_id", "quality")
-    weights = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    sample = sample_labels(document_table(spark, folder, "labels"), "quality", SAMPLE_ROWS)
+    weights = learn_quality(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     return score_quality(docs, weights).withColumn("keep", F.col("quality_score") >= 0.5)

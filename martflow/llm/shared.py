@@ -186,6 +186,21 @@ def labelled_sample(df: DataFrame, rows: int, key: str = "text") -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def sample_labels(labels: DataFrame, label: str, rows: int, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows of each class (0 and 1) of ``label``, or all if it has fewer: a
+    bounded sample of ``key`` and ``label`` to fit a classifier on, the same on every run.
+
+    It is small enough to broadcast, so only the texts of its rows have to be moved.
+    """
+    known = labels.select(F.col(f"`{key}`").alias(key), F.col(f"`{label}`").cast("int").alias(label)).dropna()
+    sizes = known.agg(*[F.count_if(F.col(label) == c) for c in (0, 1)]).first()
+    ranges = 1 << 30
+    chance = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(ranges))
+    share = F.when(F.col(label) == 1, int(rows / max(sizes[1], rows) * ranges)).when(
+        F.col(label) == 0, int(rows / max(sizes[0], rows) * ranges))
+    return known.where(chance < share)
+
+
 def fold(key: str, folds: int) -> Column:
     """Which of ``folds`` parts a row belongs to, by its key's text; null for a null key."""
     return F.crc32(F.col(key).cast("string")) % folds
