@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.shared import (LOWER, Words, byte_classes, chunks, document_table, fold,
-                                 labelled_sample)
+                                 materialize, sample_labels)
 
 SAMPLE_ROWS = 12_000  # labelled texts of each class that the models are fitted on
-ORDER = 6  # letters of the longest n-gram, the predicted one included
+ORDER = 8  # letters of the longest n-gram, the predicted one included
 DISCOUNT = 0.75
 
 _WORD = byte_classes(lambda b: b >= 0x80 or chr(b).isalpha())
@@ -57,7 +57,7 @@ class ToxicityModel:
         ordinary = np.bincount(group, ordinary, len(self.grams))
         shared = self._shared(self.grams, ORDER - 1)
         self.contexts, context = np.unique(self.grams >> np.uint64(8), return_inverse=True)
-        logs, rests = [], []
+        logs, rests, known = [], [], np.ones(len(self.contexts), bool)
         for count in (toxic, ordinary):
             total = np.bincount(context, count, len(self.contexts))
             spare = np.bincount(context, np.minimum(count, DISCOUNT), len(self.contexts))
@@ -65,8 +65,10 @@ class ToxicityModel:
             own = np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[context]
             logs.append(np.log(own + rest[context] * shared))
             rests.append(np.log(rest))
+            known &= total > 0
         self.gram_ratio = (logs[0] - logs[1]).astype(np.float32)
-        self.context_ratio = (rests[0] - rests[1]).astype(np.float32)
+        # A new ending tells nothing where only one class knows the stem.
+        self.context_ratio = np.where(known, rests[0] - rests[1], 0).astype(np.float32)
 
     def _shared(self, grams: np.ndarray, n: int) -> np.ndarray:
         """Probability of the last letter given up to n - 1 before it, by the number of
@@ -93,19 +95,26 @@ class ToxicityModel:
         return np.bincount(word, ratio, len(start)) / (end - start + 1)
 
     def evidence(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text: 1, the two highest word ratios and the mean one (without words: 0)."""
+        """Per text: 1, how far its five most toxic words and the first of them stand out
+        from its median word, and the log of its length (without words: 0).
+
+        A text in a language that is rare among toxic ones looks ordinary as a whole, so
+        its words are compared with each other.
+        """
         words = Words(data, offsets, _WORD)
         out = np.zeros((len(offsets) - 1, 4))
         out[:, 0] = 1
         if len(words.start):
             _, once, which = np.unique(words.hash, return_index=True, return_inverse=True)
             ratio = self.word_ratios(data, words.start[once], words.end[once])[which]
+            ratio = ratio[np.lexsort([ratio, words.owner()])]
             some = np.flatnonzero(words.counts())
-            begin = words.first[some]
-            out[some, 1] = np.maximum.reduceat(ratio, begin)
-            out[some, 3] = np.add.reduceat(ratio, begin) / words.counts()[some]
-            ratio = np.where(ratio == out[words.owner(), 1], 0, ratio)
-            out[some, 2] = np.maximum(np.maximum.reduceat(ratio, begin), 0)
+            first, last = words.first[some], words.first[some + 1] - 1
+            median = ratio[(first + last) // 2]
+            for nth in range(5):
+                out[some, 1] += np.where(last - nth >= first, ratio[np.maximum(last - nth, 0)] - median, 0)
+            out[some, 2] = ratio[last] - median
+            out[some, 3] = np.log1p(words.counts()[some]) / 5
         return out
 
     def fit_weights(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
@@ -141,15 +150,12 @@ def _evidence(shared):
     return run
 
 
-def learn_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on rows with ``text`` and ``toxic`` (0 or 1; rows with a null are left out).
-
-    At most about ``sample_rows`` texts of each class are used: three of four for the
-    n-gram counts, the others to weigh the evidence on texts the counts have not seen.
-    """
-    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).dropna()
-    sample = labelled_sample(rows.where("toxic = 1"), sample_rows).union(
-        labelled_sample(rows.where("toxic = 0"), sample_rows))
+def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fit on a bounded sample of rows with ``text`` and ``toxic`` (0 or 1; rows with a null
+    are left out): three of four texts for the n-gram counts, the others to weigh the
+    evidence on texts the counts have not seen."""
+    sample = materialize(labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
+                         .dropna(), "labelled-texts")
     weigh = F.pmod(F.xxhash64("text", F.lit("weigh")), F.lit(4)) == 0
     counts = (sample.where(~weigh).mapInArrow(_counted, "gram long, toxic long, ordinary long")
               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow())
@@ -176,7 +182,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     as toxic.
 
     Words are compared under the two models per letter, so long ones do not weigh more;
-    the most toxic words and the mean of the text decide. Null and empty texts get the
+    how far the most toxic words stand out from the rest of the text decides. Null and empty texts get the
     score of a text without evidence. Rows stay as they are; an existing column
     ``toxicity`` is replaced.
     """
@@ -193,8 +199,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, learned from the labelled ones of four folds of five."""
     docs = document_table(spark, folder).select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
-    labels = document_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    labels = document_table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    sample = sample_labels(labels, "toxic", SAMPLE_ROWS)
+    model = learn_toxicity(docs.join(F.broadcast(sample), "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

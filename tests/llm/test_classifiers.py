@@ -40,6 +40,22 @@ def test_toxicity(spark):
     assert {r.toxicity for r in score_toxicity(docs, none).collect()} == {0.5}
 
 
+def test_toxicity_in_a_language_with_few_toxic_texts(spark):
+    # Made up for the test: German insults come in as many endings as ordinary words.
+    endings = "er es en em e ling heit lich ung ig isch sam bar haft los".split()
+    def insults(seed):
+        return [f"mistkopf{e}" for e in random.Random(seed).sample(endings, 3)]
+
+    plain = [f"{stem}{e}" for stem in ("haus", "wasser", "licht", "kopf", "misch") for e in endings]
+    rows = [(t, 0) for t in texts(150, ENGLISH, 1)] + [(t, 1) for t in texts(150, ENGLISH, 2, ["idiot", "moron", "scum"])]
+    rows += [(t, 0) for t in texts(150, plain, 3)] + [(t, 1) for i in range(25) for t in texts(1, plain, 4 + i, insults(i))]
+    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = texts(20, plain, 50) + [t for i in range(20) for t in texts(1, plain, 60 + i, insults(60 + i))]
+    docs = spark.createDataFrame(list(enumerate(asked)), "id int, text string")
+    out = [r.toxicity >= 0.5 for r in sorted(score_toxicity(docs, model).collect(), key=lambda r: r.id)]
+    assert sum(out[:20]) <= 1 and sum(out[20:]) >= 18
+
+
 def test_quality(spark):
     rows = [(t, 1) for t in texts(60, ENGLISH, 1)] + [(t.replace(" ", " ### "), 0) for t in texts(60, ENGLISH, 2)]
     weights = learn_quality(spark.createDataFrame(rows, "text string, quality int"))
