@@ -92,22 +92,26 @@ def with_time_parts(orders: DataFrame) -> DataFrame:
         F.when(ok, F.substring("create_text", 12, 2)).alias("create_hour"))
 
 
-def first_order_flags(orders: DataFrame) -> DataFrame:
-    """``if_first_order``: '1' on each user's smallest ``(create_time, id)``
-    (null times last), '0' elsewhere and for orders without a user.
+def first_orders(orders: DataFrame) -> DataFrame:
+    """``(user_id, first)``: each customer's smallest ``(create_time, id)``, null times last.
 
-    Computed as a min per user joined back, rather than a window, so a customer
-    with a large share of all orders is reduced map-side instead of being sorted
-    in one task.
+    A minimum combines map-side, so a customer with a large share of all orders is
+    never sorted in one task.
     """
-    firsts = (orders.where(F.col("user_id").isNotNull())
-              .groupBy("user_id")
-              .agg(F.min(F.struct(F.col("create_time").isNull().alias("n"),
-                                  F.col("create_time").alias("t"),
-                                  F.col("id").alias("i"))).getField("i").alias("first_id")))
+    place = F.struct(F.col("create_time").isNull().alias("undated"), F.col("create_time").alias("at"),
+                     F.col("id").alias("id"))
+    return (orders.where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.min(place).alias("first")))
+
+
+def first_order_flags(orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """``if_first_order``: '1' on each customer's first order, '0' elsewhere and for
+    orders without a customer. ``firsts`` gives the first orders if others than
+    those of ``orders`` count."""
+    firsts = first_orders(orders) if firsts is None else firsts
     joined = orders.join(firsts, "user_id", "left")
-    flag = F.when(F.col("id") == F.col("first_id"), F.lit("1")).otherwise(F.lit("0"))
-    return joined.withColumn("if_first_order", flag).drop("first_id")
+    flag = F.when(F.col("id") == F.col("first.id"), F.lit("1")).otherwise(F.lit("0"))
+    return joined.withColumn("if_first_order", flag).drop("first")
 
 
 def prior_buyer_flags(orders: DataFrame, day: str) -> DataFrame:
@@ -214,18 +218,6 @@ def copies_per_id(raw: DataFrame, tab: str) -> DataFrame:
             .groupBy("id").agg(F.count(F.lit(1)).alias("copies")))
 
 
-def first_order_flags_against(orders: DataFrame, known_users: DataFrame) -> DataFrame:
-    """First-order flags for a micro-batch of orders: '1' on a user's smallest
-    ``(create_time, id)`` of the batch when the user is not among
-    ``known_users`` (users with orders in earlier batches), else '0'."""
-    flagged = first_order_flags(orders)
-    known = known_users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    out = flagged.join(known, "user_id", "left")
-    return out.withColumn("if_first_order",
-                          F.when(F.col("_known"), F.lit("0")).otherwise(F.col("if_first_order"))
-                          ).drop("_known")
-
-
 def order_rows(raw: DataFrame) -> DataFrame:
     """Typed order inserts, one row per message copy (no grouping, so it also
     serves streams); see :func:`typed_orders` for one row per id."""

@@ -298,20 +298,14 @@ ORDER_WIDE_BUILD_STREAM_SQL = ORDER_WIDE_BUILD_SQL
 
 def user_consumed_state_stream(spark: SparkSession, folder: str,
                                work_dir: str | None = None) -> DataFrame:
-    """The customer state maintained by the order stream job, read back."""
+    """The customers known to the state job, read back."""
     from pyspark.sql import functions as F
 
     from martflow.streaming import order_jobs as OJ
-    from martflow.streaming.sinks import read_batches
 
     d = _dir(spark, "user_consumed_state", work_dir)
-    feed = table_path(folder, "maxwell_log")
-    CJ.run_dimension_upsert(spark, table_path(folder, "dim_bootstrap"), feed, f"{d}/dims",
-                            f"{d}/checkpoint/dims")
-    OJ.run_order_enrich(spark, feed, f"{d}/dims", f"{d}/topics/orders", f"{d}/state/users",
-                        f"{d}/checkpoint/orders")
-    users = read_batches(spark, f"{d}/state/users", "user_id bigint")
-    return users.select("user_id", F.lit("1").alias("if_consumed"))
+    OJ.run_customer_state(spark, table_path(folder, "maxwell_log"), f"{d}/state", f"{d}/checkpoint")
+    return OJ.read_customers(spark, f"{d}/state").select("user_id", F.lit("1").alias("if_consumed"))
 
 
 def order_wide_window_join_stream(spark: SparkSession, folder: str, reach_seconds: float = 15.0,

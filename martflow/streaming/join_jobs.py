@@ -1,51 +1,55 @@
-"""Order/line pairs joined as streams with event-time bounded buffers."""
+"""Order/line pairs of the change feed, whichever side arrives first and however late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions import clock
 from martflow.operators import orders as O
+from martflow.operators import wide as Wd
 from martflow.sources.tables import stream_table
 from martflow.streaming import runner
-from martflow.streaming.sinks import read_batches, write_batch
+from martflow.streaming.order_jobs import read_days
+from martflow.streaming.sinks import multi_output, read_batches, write_batch
 
 PAIR_SCHEMA = ("order_id bigint, order_detail_id bigint, order_create_time timestamp, "
                "line_create_time timestamp")
+_SIDE_SCHEMA = "id bigint, order_id bigint, create_time timestamp, dt string"
 
 
 def run_pair_join(spark: SparkSession, feed: str, out: str, checkpoint: str,
-                  reach_seconds: float = 15.0, delay: str = "10 minutes",
-                  available_now: bool = True, max_files_per_trigger: int | None = None):
+                  reach_seconds: float = 15.0, available_now: bool = True,
+                  max_files_per_trigger: int | None = None):
     """Join order and line inserts of the change feed on the order id when their
-    create times are at most ``reach_seconds`` apart, whichever arrives first.
+    create times are at most ``reach_seconds`` apart.
 
-    Each side waits in the join's state store until the watermark (``delay``
-    behind the largest create time seen) passes its create time plus the
-    reach, so a 600-second reach buffers each side for 600 seconds of event
-    time. Redelivered copies are dropped per side and per pair within the
-    watermark; pairs are written per micro-batch and read back once each.
+    Each micro-batch adds its rows to the stored sides ``out/orders`` and ``out/lines`` and
+    then joins the orders it touched from there. The sides lie by day of creation, so only
+    days within reach are read. A partner waits in a file instead of a join buffer that
+    event time empties: a backlog gives the same pairs in whatever portions it is read.
     """
-    stream = stream_table(spark, feed, "maxwell_log", max_files_per_trigger)
-    orders = (O.order_rows(stream).select(F.col("id").alias("o_id"),
-                                          F.col("create_time").alias("o_time"))
-              .withWatermark("o_time", delay).dropDuplicatesWithinWatermark(["o_id"]))
-    lines = (O.line_rows(stream).select(F.col("id").alias("l_id"), F.col("order_id").alias("l_oid"),
-                                        F.col("create_time").alias("l_time"))
-             .withWatermark("l_time", delay).dropDuplicatesWithinWatermark(["l_id"]))
-    reach = f"INTERVAL {int(round(reach_seconds * 1_000_000))} MICROSECONDS"
-    cond = F.expr(f"l_oid = o_id AND l_time >= o_time - {reach} AND l_time <= o_time + {reach}")
-    pairs = (lines.join(orders, cond, "inner")
-             .select(F.col("o_id").alias("order_id"), F.col("l_id").alias("order_detail_id"),
-                     F.col("o_time").alias("order_create_time"),
-                     F.col("l_time").alias("line_create_time")))
-
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, f"{out}/pairs")
-
-    if available_now:
-        return runner.run_available(pairs, checkpoint, sink, "pair_join")
-    return runner.start(pairs, checkpoint, sink, "pair_join")
+        day = clock.day_text(clock.wall_clock_of_instant(F.col("create_time"))).alias("dt")
+        sides = {"orders": O.order_rows(df).select("id", F.col("id").alias("order_id"), "create_time", day),
+                 "lines": O.line_rows(df).select("id", "order_id", "create_time", day)}
+        for name, rows in sides.items():
+            write_batch(rows.where("create_time is not null").distinct(), batch_id, f"{out}/{name}", ["dt"])
+        new = [read_batches(spark, f"{out}/{name}", _SIDE_SCHEMA).where(F.col("batch_id") == batch_id) for name in sides]
+        arrived = new[0].union(new[1]).select("order_id", "dt").distinct()
+        days = [r["dt"] for r in arrived.select("dt").distinct().collect()]
+        if days:
+            orders, lines = (read_days(spark, f"{out}/{name}", _SIDE_SCHEMA, days, reach_seconds)
+                             .join(arrived.select("order_id").distinct(), "order_id", "left_semi") for name in sides)
+            pairs = Wd.pair_orders_with_lines(orders, lines, reach_seconds)
+            write_batch(pairs.select(
+                F.col("o.id").alias("order_id"), F.col("l.id").alias("order_detail_id"),
+                F.col("o.create_time").alias("order_create_time"),
+                F.col("l.create_time").alias("line_create_time")).distinct(), batch_id, f"{out}/pairs")
+
+    run = runner.run_available if available_now else runner.start
+    return run(stream_table(spark, feed, "maxwell_log", max_files_per_trigger), checkpoint,
+               multi_output(sink), "pair_join", spread_key="msg_offset")
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:

@@ -275,3 +275,100 @@ def test_backfill_replaces_only_its_days(spark, small_dir, work):
     assert rows(again) == full
     want = A.daily_devices(read_table(spark, small_dir, "app_log")).select(*A.DAILY_DEVICE_COLUMNS)
     assert full == rows(want)
+
+
+def _order_feed(spark, folder, *parts):
+    """A change feed made up for the test, one file per part, each part a list of
+    (table, row) inserts."""
+    import datetime as dt
+    import json
+
+    offset, at = 0, dt.datetime(2026, 3, 2, 12)
+    for n, part in enumerate(parts):
+        rows = []
+        for table, data in part:
+            offset += 1
+            rows.append((offset, 0, at, json.dumps({"database": "mall", "table": table, "type": "insert",
+                                                    "ts": 1772409600, "data": data})))
+        spark.createDataFrame(rows, "msg_offset bigint, log_partition int, arrived_at timestamp, body string").coalesce(
+            1).write.mode("append").parquet(f"{folder}/{n}")
+    return f"{folder}/*"
+
+
+def _order(id_, at, user=7, paid=10.0, original=30.0):
+    return ("order_info", {"id": id_, "user_id": user, "create_time": at, "final_total_amount": paid,
+                           "original_total_amount": original})
+
+
+def _line(id_, order_id, at, price=10.0):
+    return ("order_detail", {"id": id_, "order_id": order_id, "order_price": price, "sku_num": 1, "create_time": at})
+
+
+def test_late_lines_correct_stored_amounts(spark, small_dir, work):
+    """10.00 paid for three equal lines, in any order of arrival, one file per trigger."""
+    from martflow.streaming import order_jobs as OJ
+
+    at = "2026-03-02 23:59:55"
+    lines = [_line(i, 1, "2026-03-03 00:00:05") for i in (1, 2, 3)]
+    url = "jdbc:derby:memory:late_lines;create=true"
+    for n, order in enumerate([lines[::-1], lines[1:] + lines[:1]]):
+        d = f"{work}/{n}"
+        parts = [[order[0]], [_order(1, at)], [order[1], order[0]], [order[2]]]
+        feed = _order_feed(spark, f"{d}/in", *parts[:3])
+
+        def run():
+            OJ.run_fact_enrich(spark, feed, f"{work}/dims", f"{d}/orders", f"{d}/lines", f"{d}/state", f"{d}/ck/facts",
+                               max_files_per_trigger=1)
+            OJ.run_wide_build(spark, f"{d}/orders", f"{d}/lines", f"{d}/wide", f"{d}/ck/wide", jdbc_url=url,
+                              jdbc_table=f"wide{n}", max_files_per_trigger=1)
+
+        run()
+        _order_feed(spark, f"{d}/in/late", *parts[3:])
+        feed = f"{d}/in/{{0,1,2,late/0}}"
+        run()
+        want = [(1, "3.33"), (2, "3.33"), (3, "3.34")]
+        got = [OJ.read_wide(spark, f"{d}/wide"), spark.read.jdbc(url, f"wide{n}")]
+        for table in got:
+            assert sorted((r.order_detail_id, str(r.final_detail_amount)) for r in table.collect()) == want
+
+
+def test_earlier_order_takes_the_first_order_flag(spark, work):
+    from martflow.streaming import order_jobs as OJ
+
+    feed = _order_feed(spark, f"{work}/in", [_order(5, "2026-03-02 12:00:00")], [_order(9, "2026-03-01 12:00:00")],
+                       [_order(3, "2026-03-02 12:00:00"), _order(5, "2026-03-02 12:00:00")], [_order(4, None)])
+    OJ.run_order_enrich(spark, feed, f"{work}/dims", f"{work}/out", f"{work}/state", f"{work}/ck", max_files_per_trigger=1)
+    got = OJ.read_topic_rows(spark, f"{work}/out", OJ.ENRICHED_ORDER_FIELDS).collect()
+    assert {r.id: r.if_first_order for r in got} == {3: "0", 4: "0", 5: "0", 9: "1"}
+    assert [r.user_id for r in OJ.read_customers(spark, f"{work}/state").collect()] == [7]
+
+
+def test_pairs_survive_a_backlog_in_parts(spark, work):
+    from martflow.streaming import join_jobs as JJ
+
+    parts = [[_line(1, 1, "2026-03-02 12:00:05"), _order(2, "2026-03-06 12:00:00")], [_line(2, 2, "2026-03-06 12:00:10")],
+             [_order(1, "2026-03-02 12:00:00")], [_line(3, 1, "2026-03-02 11:59:50"), _line(4, 1, "2026-03-02 13:00:00")]]
+    feed = _order_feed(spark, f"{work}/in", *parts)
+    for files in (1, None):
+        JJ.run_pair_join(spark, feed, f"{work}/out{files}", f"{work}/ck{files}", max_files_per_trigger=files)
+        assert sorted(r.order_detail_id for r in JJ.read_pairs(spark, f"{work}/out{files}").collect()) == [1, 2, 3]
+
+
+def test_a_failed_merge_leaves_the_table_alone(spark):
+    from martflow.streaming.jdbc_sinks import merge_rows
+
+    url = "jdbc:derby:memory:merge_test;create=true"
+
+    def table():
+        return sorted(tuple(r) for r in spark.read.jdbc(url, "latest").collect())
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "id string, temp double, line_no bigint")
+
+    merge_rows(rows(("a", 1.0, 1), ("b", 2.0, 2)), url, "latest", "id", "line_no")
+    torn = rows(("a", 9.0, 9), ("c", 9.0, 9)).withColumn("temp", F.expr("if(id = 'c', raise_error('lost'), temp)"))
+    with pytest.raises(Exception, match="lost"):
+        merge_rows(torn, url, "latest", "id", "line_no")
+    assert table() == [("a", 1.0, 1), ("b", 2.0, 2)]
+    merge_rows(rows(("a", 3.0, 3), ("c", 4.0, 4), ("b", 0.0, 1)), url, "latest", "id", "line_no")
+    assert table() == [("a", 3.0, 3), ("b", 2.0, 2), ("c", 4.0, 4)]
