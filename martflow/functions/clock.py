@@ -20,14 +20,25 @@ def _in_zone(utc_wall: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
+# Epoch seconds of the years 1 to 9999. Other values have no date: they give null.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def instant_from_seconds(epoch_s: Column) -> Column:
+    """TIMESTAMP of epoch seconds."""
+    return F.when(epoch_s.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(epoch_s))
+
+
 def wall_clock_from_millis(epoch_ms: Column, zone: str = "UTC") -> Column:
     """TIMESTAMP_NTZ wall clock of epoch milliseconds in ``zone``."""
-    return _in_zone(F.timestamp_add("MILLISECOND", epoch_ms, _epoch_ntz()), zone)
+    dated = epoch_ms.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000 + 999)
+    return F.when(dated, _in_zone(F.timestamp_add("MILLISECOND", epoch_ms, _epoch_ntz()), zone))
 
 
 def wall_clock_from_seconds(epoch_s: Column, zone: str = "UTC") -> Column:
     """TIMESTAMP_NTZ wall clock of epoch seconds in ``zone``."""
-    return _in_zone(F.timestamp_add("SECOND", epoch_s, _epoch_ntz()), zone)
+    dated = epoch_s.between(_FIRST_SECOND, _LAST_SECOND)
+    return F.when(dated, _in_zone(F.timestamp_add("SECOND", epoch_s, _epoch_ntz()), zone))
 
 
 def wall_clock_of_instant(instant: Column, zone: str = "UTC") -> Column:

@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from martflow.functions import clock
 from martflow.operators import scan
 
 WINDOW_S = 5
@@ -15,7 +17,7 @@ LATENESS_S = 60
 
 
 def _event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("_et", F.timestamp_seconds("ts"))
+    return df.withColumn("_et", clock.instant_from_seconds(F.col("ts")))
 
 
 def _window_min(df: DataFrame, window_col) -> DataFrame:
@@ -58,8 +60,8 @@ def session_min(readings: DataFrame, gap_s: int = 10, chunk_s: int = 1 << 16) ->
     g = r.groupBy("id", "_session").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),
         F.min("temperature").alias("min_temperature"), F.max_by("ts", "line_no").alias("ts"))
-    return g.select("id", F.timestamp_seconds("_first").alias("session_start"),
-                    F.timestamp_seconds(F.col("_last") + F.lit(gap_s)).alias("session_end"),
+    return g.select("id", clock.instant_from_seconds(F.col("_first")).alias("session_start"),
+                    clock.instant_from_seconds(F.col("_last") + F.lit(gap_s)).alias("session_end"),
                     "min_temperature", "ts")
 
 
@@ -76,22 +78,26 @@ def count_window_min(readings: DataFrame, n: int = 10,
 
 
 def lateness_classes(readings: DataFrame, window_s: int = WINDOW_S, delay_s: int = DELAY_S,
-                     lateness_s: int = LATENESS_S, chunk: int = scan.DEFAULT_CHUNK) -> DataFrame:
+                     lateness_s: int = LATENESS_S, chunk: int = scan.DEFAULT_CHUNK,
+                     before: int | None = None) -> DataFrame:
     """Add ``wm``, ``window_start`` and ``class`` to each reading.
 
     ``wm`` is the largest ts of all earlier readings (by line_no) minus the
     delay - the watermark the reading meets. The window's end decides:
     ``on_time`` when ``wm < end`` (or no watermark yet), ``late`` when
-    ``end <= wm < end + lateness``, else ``too_late``.
+    ``end <= wm < end + lateness``, else ``too_late``. ``before`` is the largest ts
+    of readings that came before all of these.
     """
     r = scan.prior_max(readings, "line_no", "ts", "_prior", chunk)
+    if before is not None:
+        r = r.withColumn("_prior", F.greatest("_prior", F.lit(before)))
     start = F.floor(F.col("ts") / F.lit(window_s)).cast("bigint") * window_s
     end = start + window_s
     wm = F.col("_prior") - F.lit(delay_s)
     cls = (F.when(wm.isNull() | (wm < end), "on_time")
            .when(wm < end + F.lit(lateness_s), "late")
            .otherwise("too_late"))
-    return r.select("*", wm.alias("wm"), F.timestamp_seconds(start).alias("window_start"),
+    return r.select("*", wm.alias("wm"), clock.instant_from_seconds(start).alias("window_start"),
                     cls.alias("class")).drop("_prior")
 
 
@@ -108,6 +114,66 @@ def too_late_readings(classified: DataFrame) -> DataFrame:
             .select("line_no", "id", "temperature", "ts"))
 
 
+def on_time_windows(classified: DataFrame) -> DataFrame:
+    """Per window its on-time readings: minimum, and ts and line number of the last."""
+    return merge_windows(classified.where("class = 'on_time'")
+                         .select("id", "window_start", F.col("temperature").alias("min_temperature"), "ts", "line_no"))
+
+
+def merge_windows(parts: DataFrame) -> DataFrame:
+    """Partial results of windows brought together."""
+    return parts.groupBy("id", "window_start").agg(
+        F.min("min_temperature").alias("min_temperature"), F.max_by("ts", "line_no").alias("ts"),
+        F.max("line_no").alias("line_no"))
+
+
+def window_revisions(closed: DataFrame, late: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``(id, window_start, revision, min_temperature, ts, line_no)``: a row for each of the
+    ``closed`` windows and one for each ``late`` reading, numbered per window in order of
+    arrival, with the minimum so far. ``earlier`` holds the last revision of windows that
+    have been emitted before.
+
+    One window of one sensor is sorted in a task; it takes readings for a minute or so.
+    """
+    new = closed.select("*", F.lit(None).cast("long").alias("revision")).unionByName(
+        late.select("id", "window_start", F.col("temperature").alias("min_temperature"), "ts", "line_no",
+                    F.lit(None).cast("long").alias("revision")))
+    rows = new if earlier is None else new.unionByName(earlier)
+    so_far = (Window.partitionBy("id", "window_start").orderBy("line_no")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = rows.select(
+        "id", "window_start", F.col("revision").alias("_emitted"),
+        (F.coalesce(F.max("revision").over(so_far), F.lit(-1)) + F.count_if(F.col("revision").isNull()).over(so_far))
+        .cast("long").alias("revision"), F.min("min_temperature").over(so_far).alias("min_temperature"), "ts", "line_no")
+    return numbered.where("_emitted is null").drop("_emitted")
+
+
+def count_groups(readings: DataFrame, begun: DataFrame, n: int = 10, chunk: int = scan.DEFAULT_CHUNK) -> DataFrame:
+    """Groups of ``n`` consecutive readings per sensor, going on from those ``begun``:
+    ``(id, group_no, readings, min_temperature, ts, line_no)``, the last of each sensor
+    possibly unfinished. Sensors without a new reading are left out."""
+    columns = ["id", "group_no", "readings", "min_temperature", "ts", "line_no"]
+    r = scan.running_count(readings, ["id"], ["line_no"], "_k", "line_no", chunk)
+    before = begun.select("id", (F.col("group_no") * n + F.col("readings")).alias("_before"))
+    r = r.join(before, "id", "left")
+    place = F.col("_k") - 1 + F.coalesce("_before", F.lit(0))
+    parts = r.select("id", F.floor(place / n).cast("long").alias("group_no"), F.lit(1).cast("long").alias("readings"),
+                     F.col("temperature").alias("min_temperature"), "ts", "line_no")
+    own = begun.where("readings > 0").join(readings.select("id").distinct(), "id", "left_semi").select(*columns)
+    return parts.unionByName(own).groupBy("id", "group_no").agg(
+        F.sum("readings").alias("readings"), F.min("min_temperature").alias("min_temperature"),
+        F.max_by("ts", "line_no").alias("ts"), F.max("line_no").alias("line_no"))
+
+
+def open_groups(groups: DataFrame, n: int = 10) -> DataFrame:
+    """Where each sensor goes on: its unfinished group, or the next one without readings."""
+    last = groups.groupBy("id").agg(F.max_by(F.struct(*groups.columns[1:]), "group_no").alias("g")).select("id", "g.*")
+    full = F.col("readings") == n
+    return last.select("id", F.when(full, F.col("group_no") + 1).otherwise(F.col("group_no")).alias("group_no"),
+                       F.when(full, F.lit(0).cast("long")).otherwise(F.col("readings")).alias("readings"),
+                       F.when(~full, F.col("min_temperature")).alias("min_temperature"), "ts", "line_no")
+
+
 # --- sustained rise ------------------------------------------------------------
 
 def sustained_rise_alerts(readings: DataFrame, interval_s: int = 10,

@@ -23,6 +23,7 @@ from martflow.streaming import cdc_jobs as CJ
 from martflow.streaming import replay as RP
 from martflow.streaming import sensor_jobs as SJ
 from martflow.streaming import text_jobs as TJ
+from martflow.streaming import window_jobs as WJ
 
 
 def _dir(spark, job, work_dir):
@@ -351,3 +352,34 @@ def word_lines_nonempty_stream(spark: SparkSession, folder: str,
     d = _dir(spark, "word_lines_nonempty", work_dir)
     TJ.run_nonempty_lines(spark, table_path(folder, "word_lines"), f"{d}/out", f"{d}/checkpoint")
     return TJ.read_nonempty_lines(spark, f"{d}/out")
+
+
+def window_revision_feed(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Every value that the windows of the sensors have shown: the first when a window
+    closes, then a corrected one per late reading."""
+    d = _dir(spark, "window_revision_feed", work_dir)
+    WJ.run_window_revisions(spark, table_path(folder, "sensor_log"), f"{d}/out", f"{d}/checkpoint")
+    return WJ.read_window_revisions(spark, f"{d}/out", ended=True)
+
+
+def window_count_stream(spark: SparkSession, folder: str, n: int = 10, work_dir: str | None = None) -> DataFrame:
+    """The minimum of every ``n`` consecutive readings of a sensor, as the job emitted them."""
+    d = _dir(spark, "window_count_stream", work_dir)
+    WJ.run_count_windows(spark, table_path(folder, "sensor_log"), f"{d}/out", f"{d}/checkpoint", n)
+    return WJ.read_count_windows(spark, f"{d}/out")
+
+
+WINDOW_REVISION_FEED_SQL = f"""
+WITH c AS (SELECT * FROM ({LATENESS_SQL}) WHERE class <> 'too_late'),
+e AS (SELECT id, window_start, min(temperature) AS t, arg_max(ts, line_no) AS ts, max(line_no) AS line_no
+      FROM c WHERE class = 'on_time' GROUP BY id, window_start
+      UNION ALL SELECT id, window_start, temperature, ts, line_no FROM c WHERE class = 'late')
+SELECT id, window_start, row_number() OVER w - 1 AS revision, min(t) OVER w AS min_temperature, ts, line_no
+FROM e WINDOW w AS (PARTITION BY id, window_start ORDER BY line_no)
+"""
+
+WINDOW_COUNT_STREAM_SQL = f"""
+SELECT id, grp AS group_no, min(temperature) AS min_temperature, arg_max(ts, line_no) AS ts, max(line_no) AS line_no
+FROM (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY line_no) - 1) // 10 AS grp FROM ({READINGS_SQL}))
+GROUP BY id, grp HAVING count(*) = 10
+"""

@@ -175,17 +175,15 @@ def test_order_streams_match_batch(spark, small_dir, work):
     assert rows(got) == rows(PC.order_wide_rows(spark, small_dir))
 
 
-def test_rise_alert_timers_stream(spark, small_dir, work):
-    staged, readings = _sensor_parts(spark, small_dir, work, 3)
+def test_rise_alert_timers_stream(spark, odd_dir, work):
+    # The odd tables' run is long enough for the 10-minute watermark to move.
+    staged, readings = _sensor_parts(spark, odd_dir, work, 3)
     SJ.run_rise_alerts(spark, staged, f"{work}/out", f"{work}/ck", delay="10 minutes",
                        max_files_per_trigger=1)
-    got = set(rows(SJ.read_rise_alerts(spark, f"{work}/out")))
-    want = set(rows(W.sustained_rise_alerts(readings)))
+    got = rows(SJ.read_rise_alerts(spark, f"{work}/out"))
     watermark = readings.agg(F.max("ts")).collect()[0][0] - 600
-    # Every alert the stream gives is right; every alert due by the final
-    # watermark has been given (later ones wait for more input).
-    assert got <= want
-    assert {a for a in want if a[2] <= watermark} <= got
+    # Exactly the alerts that are due by the final watermark; later ones wait for more input.
+    assert got == rows(W.sustained_rise_alerts(readings).where(F.col("fired_at") <= watermark))
     assert len(got) > 0
 
 
