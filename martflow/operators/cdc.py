@@ -98,6 +98,22 @@ def dimension_versions(changes: DataFrame) -> DataFrame:
     return v.withColumn("deleted", F.col("op") == "delete")
 
 
+def dimension_history(changes: DataFrame) -> DataFrame:
+    """``(tab, id, valid_from, valid_to, name, row)``: one row per version of a dimension row.
+
+    A version holds until the key's next change, a delete included; of several changes at
+    one time only the last counts.
+    """
+    row = F.try_parse_json(F.col("row"))
+    own_name = {"sku_info": "sku_name", "spu_info": "spu_name", "base_trademark": "tm_name"}
+    name = J.field(row, "$.name")
+    for tab, field in own_name.items():
+        name = F.when(F.col("tab") == tab, J.field(row, f"$.{field}")).otherwise(name)
+    held = F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))
+    return (dimension_versions(changes).where(~F.col("deleted") & held)
+            .select("tab", "id", "valid_from", "valid_to", name.alias("name"), "row"))
+
+
 # Declared attributes of each dimension: (output column, JSON path, type).
 DIMENSION_ATTRIBUTES = {
     "base_province": [("name", "$.name", "string"), ("area_code", "$.area_code", "string"),

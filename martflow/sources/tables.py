@@ -20,6 +20,7 @@ SCHEMAS = {
     "app_log": MESSAGE_SCHEMA,
     "maxwell_log": MESSAGE_SCHEMA,
     "canal_log": MESSAGE_SCHEMA,
+    "fulfil_log": MESSAGE_SCHEMA,
     "dim_bootstrap": MESSAGE_SCHEMA,
     "sensor_log": SENSOR_LINE_SCHEMA,
     "word_lines": WORD_LINE_SCHEMA,
@@ -34,6 +35,7 @@ def table_path(folder: str, name: str) -> str:
 # Unique key of each raw table, used to spread a table that arrives in too few splits.
 TABLE_KEYS = {
     "app_log": "msg_offset", "maxwell_log": "msg_offset", "canal_log": "msg_offset",
+    "fulfil_log": "msg_offset",
     "dim_bootstrap": "msg_offset", "sensor_log": "line_no", "word_lines": "line_id",
     "search_docs": "doc_key",
 }
