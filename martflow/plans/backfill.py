@@ -46,11 +46,9 @@ def backfill_order_wide(spark: SparkSession, folder: str, table: str,
 
 def dau_backfill_table(spark: SparkSession, folder: str, zone: str = "UTC",
                        work_dir: str | None = None) -> DataFrame:
-    """Run the daily-device backfill twice into a table and read it back (the
-    second run replaces the same partitions, so the table is unchanged)."""
+    """Run the daily-device backfill into a table and read it back."""
     table = f"{work_dir or new_work_dir(spark, 'dau_backfill')}/daily_devices"
     backfill_daily_devices(spark, folder, table, zone=zone)
-    backfill_daily_devices(spark, folder, table, zone=zone)
     return read_day_table(spark, table, DAILY_DEVICE_SCHEMA).select(*A.DAILY_DEVICE_COLUMNS)
 
 

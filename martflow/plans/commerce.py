@@ -229,12 +229,25 @@ def order_wide_rows(spark: SparkSession, folder: str,
                         reach_seconds)
 
 
+def day_amounts(spark: SparkSession, folder: str, day: str,
+                reach_seconds: float = WINDOW_JOIN_REACH_S) -> DataFrame:
+    """Amount paid per line of a day's orders, as in the wide table: other days are left
+    out before the join, and no dimension is looked up."""
+    raw = _maxwell(spark, folder)
+    orders = O.with_time_parts(O.typed_orders(raw)).where(F.col("create_date") == day)
+    pairs = Wd.pair_orders_with_lines(orders, O.typed_lines(raw), reach_seconds).select(
+        F.col("o.create_date").alias("dt"), F.col("o.create_time").alias("create_time"),
+        F.col("o.id").alias("order_id"), F.col("l.id").alias("order_detail_id"),
+        F.col("l.order_price").alias("sku_price"), "l.sku_num", "o.final_total_amount", "o.original_total_amount")
+    return Wd.allocate_payments(pairs)
+
+
 def order_amount_total(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return M.amount_total(order_wide_rows(spark, folder), day)
+    return M.amount_total(day_amounts(spark, folder, day), day)
 
 
 def order_amount_by_hour(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return M.amount_by_hour(order_wide_rows(spark, folder), day)
+    return M.amount_by_hour(day_amounts(spark, folder, day), day)
 
 
 def order_amount_by_province_day(spark: SparkSession, folder: str) -> DataFrame:

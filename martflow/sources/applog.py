@@ -7,6 +7,8 @@ as columns. Nothing is trimmed or recased.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc", "os", "md", "ba"]
 PARSED_COLUMNS = ["msg_offset", *COMMON_FIELDS, "ts", "is_start", "page_id", "ok"]
 
 
-def parse_app_log(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+def parse_app_log(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
+                  more: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per raw log with ``mid, uid, ar, ch, vc, os, md, ba, ts, is_start,
-    page_id, ok`` (plus the ``keep`` columns).
+    page_id, ok`` (plus the ``keep`` columns, and ``more`` ones taken from the parsed body).
 
     ``ok`` is true when the body is a JSON object with a non-empty ``common.mid``
     and an integral ``ts``; every parsed column is null for non-object bodies.
@@ -35,6 +38,7 @@ def parse_app_log(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> Da
         J.integer(F.col("_v"), "$.ts").alias("ts"),
         F.when(F.col("_v").isNotNull(), start.isNotNull() & (start != "")).alias("is_start"),
         J.field(F.col("_v"), "$.page.page_id").alias("page_id"),
+        *[take(F.col("_v")).alias(name) for name, take in (more or {}).items()],
     ]
     # A device id is text; a number or an object in its place names no device.
     device = J.field_kind(F.col("_v"), "$.common.mid") == "STRING"
