@@ -19,9 +19,10 @@ def json_object(body: Column) -> Column:
     """The body as a VARIANT when it is a JSON object; null for anything else
     (empty, torn, plain text, a scalar or an array, an object with text after it)."""
     # The parser stops after the first value; inside an array it has to read to the end.
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(body.rlike(r"^\s*\{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    # The filter looks at the parsed value without parsing the body a second time.
+    listed = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))))
+    alone = F.filter(F.array(listed), lambda v: F.try_variant_get(v, "$[2]", "variant").isNull())
+    return F.try_variant_get(F.get(alone, 0), "$[0]", "variant")
 
 
 def field(v: Column, path: str, type_: str = "string") -> Column:

@@ -139,8 +139,13 @@ def dimension_table(rows: DataFrame, tab: str) -> DataFrame:
     return rows.where(F.col("tab") == tab).select(*extra, *cols)
 
 
+# Whole numbers and amounts of the fact tables; all other fields are text.
+NUMBER_FIELDS = ["id", "user_id", "province_id", "parent_order_id", "order_id", "sku_id", "sku_num", "source_id",
+                 "final_total_amount", "original_total_amount", "benefit_reduce_amount", "feight_fee", "order_price"]
+
+
 def canonical_fields(data_json) -> "F.Column":
-    """Canonical text of a row for cross-format comparison: numbers (JSON or
+    """Canonical text of a row for cross-format comparison: number fields (JSON or
     numeric strings) as normalised decimals, other values as text, JSON nulls
     dropped, keys sorted."""
     m = F.try_variant_get(F.try_parse_json(data_json), "$", "map<string,string>")
@@ -150,7 +155,7 @@ def canonical_fields(data_json) -> "F.Column":
         num = val.try_cast("decimal(38,10)")
         norm = F.regexp_replace(F.regexp_replace(num.cast("string"), r"(\.[0-9]*?)0+$", "$1"),
                                 r"\.$", "")
-        return F.when(val.rlike(r"^-?[0-9]+(\.[0-9]+)?$") & num.isNotNull(), norm).otherwise(val)
+        return F.when(k.isin(NUMBER_FIELDS) & val.rlike(r"^-?[0-9]+(\.[0-9]+)?$") & num.isNotNull(), norm).otherwise(val)
 
     m = F.transform_values(m, canon)
     return F.to_json(F.array_sort(F.map_entries(m)))

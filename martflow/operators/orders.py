@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from martflow.functions import clock
 from martflow.functions import json as J
 from martflow.operators.cdc import dimension_table
-from martflow.operators.joins import as_of_join, fits_broadcast, small_side
+from martflow.operators.joins import as_of_join, small_dimensions, small_side
 from martflow.sources.cdc import parse_single_row_envelope
 
 ORDER_MONEY = ["final_total_amount", "benefit_reduce_amount", "original_total_amount",
@@ -22,25 +22,26 @@ LINE_COLUMNS = ["id", "order_id", "sku_id", "order_price", "sku_num", "sku_name"
 DEFAULT_AGE_BANDS = [(0, "<20"), (20, "20-29"), (30, "30+")]
 
 
-def _insert_messages(raw: DataFrame, tab: str) -> DataFrame:
-    p = parse_single_row_envelope(raw)
-    return p.where(F.col("ok") & (F.col("tab") == tab) & (F.col("op") == "insert")
-                   & F.col("data_kind").startswith("OBJECT"))
+def _insert_messages(raw: DataFrame, tab: str, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+    # A message whose data is no object has no field, so it gives no id either.
+    p = parse_single_row_envelope(raw, keep)
+    return p.where(F.col("ok") & (F.col("tab") == tab) & (F.col("op") == "insert"))
 
 
-def _one_per_id(df: DataFrame) -> DataFrame:
+def one_per_id(df: DataFrame) -> DataFrame:
     # Copies of a captured row are identical; keep the earliest copy per id.
     first = F.min_by(F.struct(*[c for c in df.columns if c not in ("id",)]), F.col("msg_offset"))
     return df.groupBy("id").agg(first.alias("r")).select("id", "r.*")
 
 
-def typed_orders(raw: DataFrame) -> DataFrame:
-    """Order inserts on the declared schema, one per id, plus ``env_ts`` (the
-    envelope's epoch seconds), ``msg_offset`` and ``create_text`` (wall-clock text)."""
-    m = _insert_messages(raw, "order_info")
+def order_messages(raw: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+    """Order inserts on the declared schema, one row per message, with the ``keep`` columns,
+    ``env_ts`` (the envelope's epoch seconds) and ``create_text`` (wall-clock text).
+    ``id`` is null where the message gives no integer."""
+    m = _insert_messages(raw, "order_info", keep)
     d = F.col("data")
     typed = m.select(
-        "msg_offset", F.col("ts").alias("env_ts"),
+        *keep, F.col("ts").alias("env_ts"),
         J.integer(d, "$.id").alias("id"),
         J.integer(d, "$.province_id").alias("province_id"),
         J.field(d, "$.order_status").alias("order_status"),
@@ -48,10 +49,13 @@ def typed_orders(raw: DataFrame) -> DataFrame:
         *[J.money(d, f"$.{c}").alias(c) for c in ORDER_MONEY],
         clock.shop_time(J.field(d, "$.expire_time")).alias("expire_time"),
         J.field(d, "$.create_time").alias("create_text"),
-        clock.shop_time(J.field(d, "$.operate_time")).alias("operate_time"),
-    ).where(F.col("id").isNotNull())
-    typed = typed.withColumn("create_time", clock.shop_time(F.col("create_text")))
-    return _one_per_id(typed)
+        clock.shop_time(J.field(d, "$.operate_time")).alias("operate_time"))
+    return typed.withColumn("create_time", clock.shop_time(F.col("create_text")))
+
+
+def typed_orders(raw: DataFrame) -> DataFrame:
+    """Order inserts with an integer id, one row per id; see :func:`order_messages`."""
+    return one_per_id(order_messages(raw).where(F.col("id").isNotNull()))
 
 
 def order_quarantine(raw: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         J.field(d, "$.sku_name").alias("sku_name"),
         clock.shop_time(J.field(d, "$.create_time")).alias("create_time"),
     ).where(F.col("id").isNotNull())
-    return _one_per_id(typed)
+    return one_per_id(typed)
 
 
 def line_quarantine(raw: DataFrame) -> DataFrame:
@@ -182,11 +186,11 @@ def enrich_orders_as_of(orders: DataFrame, versions: DataFrame,
     """
     prov = dimension_table(versions, "base_province")
     users = dimension_table(versions, "user_info")
-    small = fits_broadcast(versions)
+    small = small_dimensions(versions)
     o = as_of_join(orders, prov, "province_id", "id", "env_ts", "p_",
-                   ["name", "area_code", "iso_3166_2"], broadcast=small)
+                   ["name", "area_code", "iso_3166_2"], broadcast="base_province" in small)
     o = as_of_join(o, users, "user_id", "id", "env_ts", "u_", ["gender", "birthday"],
-                   broadcast=small)
+                   broadcast="user_info" in small)
     age = whole_years(F.col("u_birthday"), F.to_date(F.col("create_date")))
     return (o.withColumnRenamed("p_name", "province_name")
             .withColumnRenamed("p_area_code", "province_area_code")
@@ -202,12 +206,12 @@ def enrich_lines_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     spu = dimension_table(versions, "spu_info")
     tm = dimension_table(versions, "base_trademark")
     c3 = dimension_table(versions, "base_category3")
-    small = fits_broadcast(versions)
+    small = small_dimensions(versions)
     x = as_of_join(lines, sku, "sku_id", "id", "env_ts", "",
-                   ["spu_id", "tm_id", "category3_id"], broadcast=small)
-    x = as_of_join(x, spu, "spu_id", "id", "env_ts", "", ["spu_name"], broadcast=small)
-    x = as_of_join(x, tm, "tm_id", "id", "env_ts", "", ["tm_name"], broadcast=small)
-    x = as_of_join(x, c3, "category3_id", "id", "env_ts", "c3_", ["name"], broadcast=small)
+                   ["spu_id", "tm_id", "category3_id"], broadcast="sku_info" in small)
+    x = as_of_join(x, spu, "spu_id", "id", "env_ts", "", ["spu_name"], broadcast="spu_info" in small)
+    x = as_of_join(x, tm, "tm_id", "id", "env_ts", "", ["tm_name"], broadcast="base_trademark" in small)
+    x = as_of_join(x, c3, "category3_id", "id", "env_ts", "c3_", ["name"], broadcast="base_category3" in small)
     return x.withColumnRenamed("c3_name", "category3_name")
 
 

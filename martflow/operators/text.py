@@ -33,7 +33,8 @@ def nonempty_lines(lines: DataFrame) -> DataFrame:
 
 
 def search_tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(SEARCH_TOKEN_PATTERN), 0)
+    # Lower case comes last: it can turn one letter into a letter and a mark.
+    return F.transform(F.regexp_extract_all(text, F.lit(SEARCH_TOKEN_PATTERN), 0), F.lower)
 
 
 def search_page(docs: DataFrame, query: str = "red", start: int = 0, size: int = 20) -> DataFrame:
@@ -46,7 +47,7 @@ def search_page(docs: DataFrame, query: str = "red", start: int = 0, size: int =
     """
     import re
 
-    q_tokens = sorted(set(re.findall(r"[^\W_]+", query.lower())))
+    q_tokens = sorted({t.lower() for t in re.findall(r"[^\W_]+", query)})
     q = F.array(*[F.lit(t) for t in q_tokens]) if q_tokens else F.array().cast("array<string>")
     matches = docs.where(F.col("name").isNotNull() & (F.col("name") != "")
                          & F.arrays_overlap(search_tokens(F.col("name")), q))

@@ -38,10 +38,6 @@ def dimension_versions(spark: SparkSession, folder: str) -> DataFrame:
     return C.dimension_versions(_changes(spark, folder)).persist()
 
 
-def _dimension_state(spark, folder):
-    return C.dimension_state(_changes(spark, folder)).persist()
-
-
 # --- routing and dimensions --------------------------------------------------
 
 def maxwell_cdc_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +93,8 @@ def order_prior_buyer_lookup(spark: SparkSession, folder: str,
 
 
 def _final_dimension(spark, folder, tab):
-    return C.dimension_table(_dimension_state(spark, folder), tab)
+    # Not kept in memory: the choice of the dimension reaches the messages before they are grouped.
+    return C.dimension_table(C.dimension_state(_changes(spark, folder).where(F.col("tab") == tab)), tab)
 
 
 def order_province_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -719,7 +716,7 @@ kv AS (
   FROM r, unnest(json_keys(data::JSON)) t(k) WHERE r.id IS NOT NULL),
 c AS (
   SELECT feed, row_id,
-         string_agg(k || '=' || CASE WHEN regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?')
+         string_agg(k || '=' || CASE WHEN k IN ({", ".join(f"'{f}'" for f in C.NUMBER_FIELDS)}) AND regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?')
                                           AND TRY_CAST(v AS DECIMAL(38,10)) IS NOT NULL
                                      THEN rtrim(rtrim(CAST(CAST(v AS DECIMAL(38,10)) AS VARCHAR), '0'), '.')
                                      ELSE v END, chr(1) ORDER BY k) AS h

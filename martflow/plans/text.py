@@ -39,6 +39,6 @@ SELECT rank::INTEGER AS rank, doc_key, name, score FROM (
          row_number() OVER (ORDER BY score ASC NULLS LAST, doc_key ASC) AS rank
   FROM search_docs
   WHERE name IS NOT NULL AND name <> ''
-    AND list_contains(regexp_extract_all(lower(name), '[\p{L}\p{Nd}]+'), 'red'))
+    AND list_contains(list_transform(regexp_extract_all(name, '[\p{L}\p{Nd}]+'), lambda t: lower(t)), 'red'))
 WHERE rank BETWEEN 1 AND 20
 """
