@@ -3,12 +3,11 @@ and the daily/hourly active-device figures built on it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import clock
 from martflow.functions import json as J
-from martflow.operators.joins import small_side
 from martflow.sources.applog import launch_logs
 
 STARTUP_TOPIC = "startup"
@@ -139,8 +138,8 @@ def dau_by_province(devices: DataFrame, provinces: DataFrame) -> DataFrame:
     the group with both null.
 
     ``provinces`` is the current province dimension ``(id, name, area_code)``;
-    collapsed to one row per area code it is broadcast to the scan of the
-    device rows once its size is proven small.
+    device rows are counted per day and area code first, so the join is small on
+    both sides.
     """
     by_code = (provinces.where(F.col("area_code").isNotNull())
                .groupBy("area_code")
@@ -148,10 +147,9 @@ def dau_by_province(devices: DataFrame, provinces: DataFrame) -> DataFrame:
                                       F.col("name").alias("province_name")),
                              F.col("id")).alias("p"))
                .select("area_code", "p.province_id", "p.province_name"))
-    by_code = small_side(by_code)
-    joined = devices.join(by_code, devices["ar"] == by_code["area_code"], "left")
-    return joined.groupBy("dt", "province_id", "province_name").agg(
-        F.count(F.lit(1)).alias("dau"))
+    counts = devices.groupBy("dt", "ar").agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(by_code, counts["ar"] == by_code["area_code"], "left")
+    return joined.groupBy("dt", "province_id", "province_name").agg(F.sum("n").alias("dau"))
 
 
 def approx_distinct_devices_by_day(raw: DataFrame, zone: str = "UTC",

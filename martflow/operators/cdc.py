@@ -21,38 +21,37 @@ def topic_of(tab_col):
 
 
 def route_single_row_feed(raw: DataFrame) -> DataFrame:
-    """``(msg_offset, ok, topic, op, ts, data)`` for every message.
+    """``(msg_offset, ok, topic, op, ts, data, body)`` for every message.
 
     Kept (``topic`` not null): fact-table messages of type exactly ``insert`` and
     every change of the six dimension tables, provided ``data`` is a non-empty
-    JSON object. ``ok`` false marks bodies that are not JSON objects.
+    JSON object. ``ok`` false marks bodies that are not JSON objects; only these
+    keep their ``body``.
     """
-    p = parse_single_row_envelope(raw)
+    p = parse_single_row_envelope(raw, keep=("msg_offset", "body"))
     data_json = F.to_json(F.col("data"))
     kept = (F.col("ok") & F.col("data_kind").startswith("OBJECT") & (F.length(data_json) > 3)
             & ((F.col("tab").isin(FACT_TABLES) & (F.col("op") == "insert"))
                | F.col("tab").isin(DIMENSION_TABLES)))
     return p.select("msg_offset", "ok",
                     F.when(kept, topic_of(F.col("tab"))).alias("topic"),
-                    "op", "ts", data_json.alias("data"))
+                    "op", "ts", data_json.alias("data"), F.when(~F.col("ok"), F.col("body")).alias("body"))
 
 
 def route_batched_feed(raw: DataFrame) -> DataFrame:
-    """``(msg_offset, ok, pos, topic, data)``: one row per element of ``data`` of
+    """``(msg_offset, ok, pos, topic, data, body)``: one row per element of ``data`` of
     each fact-table ``INSERT`` message (DDL and empty arrays give none); bodies
-    that are not JSON objects appear once with ``ok`` false and null ``pos``."""
-    p = parse_batched_envelope(raw)
+    that are not JSON objects appear once with ``ok`` false, null ``pos`` and their ``body``."""
+    p = parse_batched_envelope(raw, keep=("msg_offset", "body"))
     kept = (F.col("tab").isin(FACT_TABLES) & (F.col("op") == "INSERT")
             & ~F.coalesce(F.col("is_ddl"), F.lit(False)) & (F.size("rows") > 0))
-    good = (p.where(F.col("ok") & kept)
-            .select("msg_offset", "ok", topic_of(F.col("tab")).alias("topic"),
-                    F.posexplode("rows").alias("pos", "row"))
-            .select("msg_offset", "ok", F.col("pos").cast("int").alias("pos"), "topic",
-                    F.to_json("row").alias("data")))
-    bad = p.where(~F.col("ok")).select(
-        "msg_offset", "ok", F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("data"))
-    return good.unionByName(bad)
+    # A body without rows to give still stands once, if it did not parse.
+    rows = F.when(F.col("ok") & kept, F.col("rows")).when(~F.col("ok"), F.array(F.lit(None).cast("variant")))
+    routed = p.select("msg_offset", "ok", "tab", "body", F.posexplode(rows).alias("pos", "row"))
+    ok = F.col("ok")
+    return routed.select("msg_offset", "ok", F.when(ok, F.col("pos")).cast("int").alias("pos"),
+                         F.when(ok, topic_of(F.col("tab"))).alias("topic"), F.to_json("row").alias("data"),
+                         F.when(~ok, F.col("body")).alias("body"))
 
 
 def change_rows(raw: DataFrame) -> DataFrame:

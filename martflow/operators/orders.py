@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from martflow.functions import clock
 from martflow.functions import json as J
 from martflow.operators.cdc import dimension_table
-from martflow.operators.joins import as_of_join, small_dimensions, small_side
+from martflow.operators.joins import as_of_join, small_dimensions
 from martflow.sources.cdc import parse_single_row_envelope
 
 ORDER_MONEY = ["final_total_amount", "benefit_reduce_amount", "original_total_amount",
@@ -165,14 +164,15 @@ def province_columns(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     p = provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
                          F.col("area_code").alias("province_area_code"),
                          F.col("iso_3166_2").alias("province_3166_2_code"))
-    return orders.join(small_side(p), orders["province_id"] == p["_pid"], "left").drop("_pid")
+    # The current dimension is an aggregate: once it is computed, its size decides the join.
+    return orders.join(p, orders["province_id"] == p["_pid"], "left").drop("_pid")
 
 
 def user_columns(orders: DataFrame, users: DataFrame, bands=DEFAULT_AGE_BANDS) -> DataFrame:
     """Left join the current customer dimension: gender and age band at order date."""
     u = users.select(F.col("id").alias("_uid"), F.col("gender").alias("user_gender"),
                      F.col("birthday").alias("_birthday"))
-    j = orders.join(small_side(u), orders["user_id"] == u["_uid"], "left")
+    j = orders.join(u, orders["user_id"] == u["_uid"], "left")
     age = whole_years(F.col("_birthday"), F.to_date(F.col("create_date")))
     return j.withColumn("user_age_group", age_band(age, bands)).drop("_uid", "_birthday")
 

@@ -69,10 +69,8 @@ def dau_by_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dau_by_province(spark: SparkSession, folder: str) -> DataFrame:
-    # The dimension state is small; keep it for the size check and the join.
-    state = dimension_state(dimension_changes(read_table(spark, folder, "dim_bootstrap"),
-                                              read_table(spark, folder, "maxwell_log"))).persist()
-    provinces = dimension_table(state, "base_province")
+    changes = dimension_changes(read_table(spark, folder, "dim_bootstrap"), read_table(spark, folder, "maxwell_log"))
+    provinces = dimension_table(dimension_state(changes.where(F.col("tab") == "base_province")), "base_province")
     return A.dau_by_province(_devices(spark, folder), provinces)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martflow.operators import activity as A
 from martflow.streaming import runner
-from martflow.streaming.sinks import (compact_keyed_store, multi_output, read_batches,
-                                      read_keyed_rows, write_batch)
+from martflow.streaming.sinks import (compact_keyed_store, read_batches, read_keyed_rows,
+                                      write_batch)
 from martflow.sources.tables import stream_table
 
 ROUTED_SCHEMA = "msg_offset bigint, dt string, body string"
@@ -27,18 +27,17 @@ def run_applog_router(spark: SparkSession, source: str, out: str, checkpoint: st
     """
     stream = stream_table(spark, source, "app_log", max_files_per_trigger)
 
-    def topics(df: DataFrame, batch_id: int) -> None:
-        routed = A.route_app_log(df, zone)
-        write_batch(routed.where(F.col("topic") != A.QUARANTINE_TOPIC), batch_id,
-                    f"{out}/topics", ["topic"])
-        write_batch(routed.where(F.col("topic") == A.QUARANTINE_TOPIC).drop("topic"), batch_id,
-                    f"{out}/quarantine")
-
-    def archive(df: DataFrame, batch_id: int) -> None:
-        routed = A.route_app_log(df, zone).select("msg_offset", "dt", "body")
-        write_batch(routed, batch_id, f"{out}/archive", ["dt"])
+    def sink(df: DataFrame, batch_id: int) -> None:
+        # Routed once for all three outputs.
+        routed = A.route_app_log(df, zone).persist()
+        try:
+            known = F.col("topic") != A.QUARANTINE_TOPIC
+            write_batch(routed.where(known), batch_id, f"{out}/topics", ["topic"])
+            write_batch(routed.where(~known).drop("topic"), batch_id, f"{out}/quarantine")
+            write_batch(routed.drop("topic"), batch_id, f"{out}/archive", ["dt"])
+        finally:
+            routed.unpersist()
 
-    sink = multi_output(topics, archive)
     if available_now:
         return runner.run_available(stream, checkpoint, sink, "applog_router",
                                     spread_key="msg_offset")
