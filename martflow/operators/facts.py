@@ -16,6 +16,7 @@ FIELDS = {
         "order_status": lambda row: J.field(row, "$.order_status"),
         "create_time": lambda row: clock.shop_time(J.field(row, "$.create_time")),
         "final_total_amount": lambda row: J.money(row, "$.final_total_amount"),
+        "expire_time": lambda row: clock.shop_time(J.field(row, "$.expire_time")),
     },
     "payment_info": {
         "order_id": lambda row: J.integer(row, "$.order_id"),
@@ -67,14 +68,23 @@ def current_rows(changes: DataFrame) -> DataFrame:
 
 
 def order_lifecycle(changes: DataFrame) -> DataFrame:
-    """One row per order: customer, status and creation time of its latest change, and when
+    """One row per order: customer, status, times and price from its latest change, and when
     it first reached each stage (null if it never did)."""
-    latest = F.max_by(F.struct("user_id", "order_status", "create_time"), F.struct("ts", "msg_offset"))
+    latest = F.max_by(F.struct(*FIELDS["order_info"]), F.struct("ts", "msg_offset"))
     reached = [F.min(F.when(F.col("order_status") == code, F.col("ts"))).alias(name) for name, code in STAGES.items()]
     return (changes.groupBy(F.col("id").alias("order_id")).agg(latest.alias("r"), *reached)
             .select("order_id", "r.*", *[clock.instant_from_seconds(F.col(name)).alias(name) for name in STAGES]))
 
 
+def overdue(clock_ts: Column) -> Column:
+    """Whether an order's deadline has passed at ``clock_ts`` (epoch seconds) without a payment
+    or a cancellation in time. Paying exactly at the deadline is in time."""
+    due = F.col("expire_time")
+    unpaid = F.col("paid_at").isNull() | (F.col("paid_at") > due)
+    return F.coalesce((due < clock.instant_from_seconds(clock_ts)) & unpaid, F.lit(False)) & ~F.coalesce(
+        F.col("cancelled_at") < due, F.lit(False))
+
+
 def status_funnel(orders: DataFrame) -> DataFrame:
     """``(dt, order_status, orders)`` by day of creation."""
     day = clock.day_text(clock.wall_clock_of_instant(F.col("create_time")))

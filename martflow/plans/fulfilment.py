@@ -27,6 +27,14 @@ def order_lifecycle_build(spark: SparkSession, folder: str, work_dir: str | None
     return HJ.read_order_lifecycle(spark, f"{d}/out")
 
 
+def unpaid_order_alert(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Orders whose payment deadline has passed without payment, so that their goods can be
+    released."""
+    d = work_dir or new_work_dir(spark, "unpaid_order_alert")
+    HJ.run_order_lifecycle(spark, [table_path(folder, log) for log in _LOGS], f"{d}/out", f"{d}/checkpoint", alerts=True)
+    return HJ.read_unpaid_alerts(spark, f"{d}/out")
+
+
 def dimension_history_build(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Every version of every dimension row with the time it was valid."""
     d = work_dir or new_work_dir(spark, "dimension_history_build")
@@ -72,17 +80,26 @@ def _sql_changes(table: str, ops: str) -> str:
 _ORDER_CHANGES_SQL = f"""
 SELECT id, msg_offset, ts, op, {P._sql_int('$.data.user_id')} AS user_id,
        json_extract_string(v, '$.data.order_status') AS order_status, {P._sql_time('$.data.create_time')} AS create_time,
-       {P._sql_money('$.data.final_total_amount')} AS final_total_amount
+       {P._sql_money('$.data.final_total_amount')} AS final_total_amount, {P._sql_time('$.data.expire_time')} AS expire_time
 """
 
 _STAGES_SQL = ", ".join(f"make_timestamp(min(ts) FILTER (order_status = '{code}') * 1000000) AS {name}"
                         for name, code in Ft.STAGES.items())
 
-ORDER_LIFECYCLE_BUILD_SQL = f"""
+_ORDERS_WITH_STAGES_SQL = f"""
 WITH c AS ({_ORDER_CHANGES_SQL} FROM ({_sql_changes('order_info', "'insert', 'update'")})),
 l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_offset DESC) = 1),
 s AS (SELECT id, {_STAGES_SQL} FROM c GROUP BY id)
-SELECT l.id AS order_id, user_id, order_status, create_time, {", ".join(Ft.STAGES)} FROM l JOIN s USING (id)
+SELECT l.id AS order_id, user_id, order_status, create_time, {", ".join(Ft.STAGES)}, final_total_amount, expire_time,
+       (SELECT max(ts) FROM c) AS clock FROM l JOIN s USING (id)
+"""
+
+ORDER_LIFECYCLE_BUILD_SQL = f"SELECT * EXCLUDE (final_total_amount, expire_time, clock) FROM ({_ORDERS_WITH_STAGES_SQL})"
+
+UNPAID_ORDER_ALERT_SQL = f"""
+SELECT order_id, user_id, final_total_amount, expire_time, paid_at FROM ({_ORDERS_WITH_STAGES_SQL})
+WHERE expire_time < make_timestamp(clock * 1000000) AND (paid_at IS NULL OR paid_at > expire_time)
+  AND (cancelled_at IS NULL OR cancelled_at >= expire_time)
 """
 
 ORDER_STATUS_FUNNEL_SQL = f"""

@@ -14,16 +14,21 @@ from martflow.streaming.cdc_jobs import CHANGE_SCHEMA, QUARANTINE_SCHEMA
 from martflow.streaming.sinks import BATCH_COL, multi_output, read_batches, write_batch
 
 ORDER_CHANGE_SCHEMA = ("id bigint, body_key string, msg_offset bigint, op string, ts bigint, user_id bigint, "
-                       "order_status string, create_time timestamp, final_total_amount decimal(18,2), block bigint")
+                       "order_status string, create_time timestamp, final_total_amount decimal(18,2), "
+                       "expire_time timestamp, block bigint")
 LIFECYCLE_SCHEMA = ("order_id bigint, user_id bigint, order_status string, create_time timestamp, paid_at timestamp, "
                     "cancelled_at timestamp, shipped_at timestamp, received_at timestamp, returned_at timestamp")
+_STORED_ORDER_SCHEMA = f"{LIFECYCLE_SCHEMA}, final_total_amount decimal(18,2), expire_time timestamp"
+ALERT_SCHEMA = ("order_id bigint, user_id bigint, final_total_amount decimal(18,2), expire_time timestamp, "
+                "paid_at timestamp, overdue boolean")
 HISTORY_SCHEMA = ("id bigint, versions array<struct<valid_from:bigint,valid_to:bigint,name:string,row:string>>, tab string")
 _BLOCK = 1_000_000  # order ids that are stored together
 
 
-def run_order_lifecycle(spark: SparkSession, feeds: list[str], out: str, checkpoint: str,
+def run_order_lifecycle(spark: SparkSession, feeds: list[str], out: str, checkpoint: str, alerts: bool = False,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep a row per order in ``out/orders`` from the order changes of several logs.
+    """Keep a row per order in ``out/orders`` from the order changes of several logs and,
+    with ``alerts``, the orders whose payment is overdue in ``out/alerts``.
 
     Distinct changes are stored by block of order ids; ids rise, so a micro-batch, which
     mostly changes recent orders, reads few blocks. The rows of its orders are derived
@@ -43,18 +48,46 @@ def run_order_lifecycle(spark: SparkSession, feeds: list[str], out: str, checkpo
         changes = stored.where(F.col("block").isin(blocks)).join(touched.select("id"), "id", "left_semi")
         write_batch(Ft.order_lifecycle(Ft.distinct_changes(changes.drop("block", BATCH_COL))), batch_id, f"{out}/orders")
         write_batch(Ft.unusable_orders(df), batch_id, f"{out}/quarantine")
+        if alerts:
+            _update_alerts(df.sparkSession, out, batch_id, new.agg(F.max("ts")).first()[0])
 
     run = runner.run_available if available_now else runner.start
     return run(stream, checkpoint, multi_output(sink), "order_lifecycle", spread_key="msg_offset")
 
 
-def read_order_lifecycle(spark: SparkSession, out: str) -> DataFrame:
-    """The newest row of every order."""
-    rows = read_batches(spark, f"{out}/orders", LIFECYCLE_SCHEMA)
+def _newest(rows: DataFrame) -> DataFrame:
     fields = [c for c in rows.columns if c not in ("order_id", BATCH_COL)]
     return rows.groupBy("order_id").agg(F.max_by(F.struct(*fields), BATCH_COL).alias("r")).select("order_id", "r.*")
 
 
+def _update_alerts(spark: SparkSession, out: str, batch_id: int, newest_ts: int | None) -> None:
+    """Judge the orders that changed and those whose deadline the clock has just passed. The
+    clock is the largest time in the logs, so a replay judges alike."""
+    before = read_batches(spark, f"{out}/clock", "ts bigint").where(F.col(BATCH_COL) < batch_id).agg(F.max("ts")).first()[0]
+    now = max((t for t in (before, newest_ts) if t is not None), default=None)
+    if now is None:
+        return
+    write_batch(spark.createDataFrame([(now,)], "ts bigint"), batch_id, f"{out}/clock")
+    stored = read_batches(spark, f"{out}/orders", _STORED_ORDER_SCHEMA).where(F.col(BATCH_COL) <= batch_id)
+    passed = F.col("expire_time") < F.timestamp_seconds(F.lit(now))
+    if before is not None:
+        passed &= F.col("expire_time") >= F.timestamp_seconds(F.lit(before))
+    due = stored.where((F.col(BATCH_COL) == batch_id) | passed).select("order_id").distinct()
+    rows = _newest(stored.join(due, "order_id", "left_semi")).withColumn("overdue", Ft.overdue(F.lit(now)))
+    write_batch(rows.select("order_id", "user_id", "final_total_amount", "expire_time", "paid_at", "overdue"),
+                batch_id, f"{out}/alerts")
+
+
+def read_unpaid_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that stand; one that a later message disproved is withdrawn."""
+    return _newest(read_batches(spark, f"{out}/alerts", ALERT_SCHEMA)).where("overdue").drop("overdue")
+
+
+def read_order_lifecycle(spark: SparkSession, out: str) -> DataFrame:
+    """The newest row of every order."""
+    return _newest(read_batches(spark, f"{out}/orders", LIFECYCLE_SCHEMA))
+
+
 def read_unusable_orders(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).drop(BATCH_COL)
 

@@ -20,7 +20,7 @@ LOG_SCHEMA = "msg_offset bigint, log_partition int, arrived_at timestamp, body s
 
 
 @pytest.mark.parametrize("name", ["order_lifecycle_build", "dimension_history_build", "order_status_funnel",
-                                  "payment_vs_order_reconcile", "brand_repurchase"])
+                                  "payment_vs_order_reconcile", "brand_repurchase", "unpaid_order_alert"])
 def test_matches_sql(spark, odd_dir, name):
     assert_same(getattr(P, name)(spark, odd_dir), odd_dir, getattr(P, f"{name.upper()}_SQL"))
 
@@ -64,8 +64,9 @@ def test_history_and_lifecycle_do_not_depend_on_arrival(spark, small_dir):
             os.utime(path, (1_700_000_000 - i, 1_700_000_000 - i))
     for _ in range(2):  # the second run finds nothing new
         HJ.run_order_lifecycle(spark, [f"{work}/fulfil_log", f"{work}/maxwell_log"], f"{work}/orders", f"{work}/ck/orders",
-                               max_files_per_trigger=1)
+                               alerts=True, max_files_per_trigger=1)
         HJ.run_dimension_history(spark, os.path.join(small_dir, "dim_bootstrap.parquet"), f"{work}/maxwell_log",
                                  f"{work}/dims", f"{work}/ck/dims", max_files_per_trigger=1)
     assert_same(HJ.read_order_lifecycle(spark, f"{work}/orders"), small_dir, P.ORDER_LIFECYCLE_BUILD_SQL)
+    assert_same(HJ.read_unpaid_alerts(spark, f"{work}/orders"), small_dir, P.UNPAID_ORDER_ALERT_SQL)
     assert_same(HJ.read_dimension_history(spark, f"{work}/dims"), small_dir, P.DIMENSION_HISTORY_BUILD_SQL)
