@@ -14,7 +14,8 @@ from martflow.llm.shared import document_table, materialize
 
 SCALE = 256  # components are compared as floor(SCALE * x)
 BLOCK_VECTORS = 4_096  # candidates that are scanned together
-QUERY_VECTORS = 512  # queries that travel together
+GROUP_BLOCKS = 16  # blocks that a task searches at most
+GROUP_QUERIES = 4_096  # queries that a task looks for, about
 DIMENSIONS = 16  # dimensions added between two looks at the bounds
 _PROBES = 32  # promising candidates scored in full to get a first bound
 
@@ -61,8 +62,8 @@ def _take_queries(every: int):
             for row in batch.to_pylist():
                 ids, vectors = _arrays(row)
                 at = np.flatnonzero(ids % every == 0)
-                for i in range(0, len(at), QUERY_VECTORS):
-                    part = at[i:i + QUERY_VECTORS]
+                for i in range(0, len(at), GROUP_QUERIES):
+                    part = at[i:i + GROUP_QUERIES]
                     yield pa.RecordBatch.from_pydict({
                         "q_block": [row["block"]], "q_first": [int(part[0])], "q_dims": pa.array([row["dims"]], pa.int32()),
                         "q_n": pa.array([len(part)], pa.int32()), "q_ids": [ids[part].tobytes()],
@@ -107,35 +108,32 @@ def search_block(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, tails:
     return ids[alive[order]], score[order]
 
 
+_FOUND = {"q_block": pa.int64(), "q_place": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
+
+
 def _search(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The k best of some blocks for some queries. What one block gives is the bar for the next."""
+    def run(blocks: pa.Table, queries: pa.Table) -> pa.Table:
         best: dict[tuple[int, int], list] = {}
-        last, tails = None, None
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ids, vectors = _arrays(row)
-                if row["block"] != last:
-                    last = row["block"]
-                    tails = [np.sqrt((vectors[d:] ** 2).sum(0)) for d in range(0, row["dims"], DIMENSIONS)]
-                queries = np.frombuffer(row["q_vectors"]).reshape(row["dims"], row["q_n"])
-                places = np.frombuffer(row["q_at"], np.int64)
-                everyone = np.arange(len(ids))
-                for j, place in enumerate(places):
-                    top = best.setdefault((row["q_block"], int(place)), [
-                        int(np.frombuffer(row["q_ids"], np.int64)[j]), np.zeros(0, np.int64), np.zeros(0)])
+        asked = queries.to_pylist()
+        for row in (r for batch in blocks.to_batches() for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            ids, vectors = _arrays(row)
+            tails = [np.sqrt((vectors[d:] ** 2).sum(0)) for d in range(0, row["dims"], DIMENSIONS)]
+            everyone = np.arange(len(ids))
+            for q in (q for q in asked if q["q_dims"] == row["dims"]):
+                wanted = np.frombuffer(q["q_vectors"]).reshape(q["q_dims"], q["q_n"])
+                names = np.frombuffer(q["q_ids"], np.int64)
+                for j, place in enumerate(np.frombuffer(q["q_at"], np.int64)):
+                    top = best.setdefault((q["q_block"], int(place)), [int(names[j]), np.zeros(0, np.int64), np.zeros(0)])
                     floor = top[2][-1] if len(top[2]) == k else -np.inf
-                    alive = np.delete(everyone, place) if row["block"] == row["q_block"] else everyone
-                    found, score = search_block(np.ascontiguousarray(queries[:, j]), vectors, ids, tails, alive, floor, k)
+                    alive = np.delete(everyone, place) if row["block"] == q["q_block"] else everyone
+                    found, score = search_block(np.ascontiguousarray(wanted[:, j]), vectors, ids, tails, alive, floor, k)
                     found, score = np.append(top[1], found), np.append(top[2], score)
                     order = np.lexsort([found, -score])[:k]
                     top[1:] = found[order], score[order]
-        for (block, place), (query, found, score) in best.items():
-            n = len(found)
-            yield pa.RecordBatch.from_pydict({
-                "q_block": pa.array([block] * n, pa.int64()), "q_place": pa.array([place] * n, pa.int64()),
-                "query_id": pa.array([query] * n, pa.int64()), "vec_id": pa.array(found),
-                "score": pa.array(score.astype(np.int64))})
+        rows = [(block, place, query, int(v), int(x)) for (block, place), (query, found, score) in best.items()
+                for v, x in zip(found, score)]
+        return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(_FOUND.items())})
     return run
 
 
@@ -150,8 +148,9 @@ def nearest_vectors(vectors: DataFrame, k: int = 5, every: int = 50, key: str =
     is null, empty or not finite throughout, takes no part; vectors of different lengths
     are not compared. Repeated queries each get their own ranks.
 
-    Every block of candidates meets every block of queries once, and a task keeps only
-    the best few of each query.
+    Candidates and queries are dealt into numbered groups. Each pair of groups is one task,
+    of bounded size however many vectors there are, and returns only the best few of each
+    query.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     parts = max(1, -(-rows.count() // BLOCK_VECTORS))
@@ -159,8 +158,20 @@ def nearest_vectors(vectors: DataFrame, k: int = 5, every: int = 50, key: str =
     queries = materialize(blocks.mapInArrow(
         _take_queries(every), "q_block long, q_first long, q_dims int, q_n int, q_ids binary, q_at binary, q_vectors binary"),
         "query-blocks")
-    met = blocks.repartition(parts).crossJoin(queries).where("dims = q_dims")
-    found = met.mapInArrow(_search(k), "q_block long, q_place long, query_id long, vec_id long, score long")
+    # The upper bits of a block's number count from 0 to the number of parts.
+    wide = max(-(-parts // GROUP_BLOCKS), min(parts, vectors.sparkSession.sparkContext.defaultParallelism))
+    deep = max(1, -(-(queries.agg(F.sum("q_n")).first()[0] or 0) // GROUP_QUERIES))
+
+    def dealt(rows: DataFrame, block: str, own: int, others: int, step: tuple[int, int]) -> DataFrame:
+        """One copy of each row for every group of the other side."""
+        mine = F.pmod(F.shiftright(block, 33), F.lit(own)) * step[0]
+        tile = F.explode(F.transform(F.sequence(F.lit(0), F.lit(others - 1)), lambda other: mine + other * step[1]))
+        return rows.withColumn("tile", tile).repartition(2 * wide * deep, "tile")
+
+    candidates = dealt(blocks, "block", wide, deep, (deep, 1))
+    wanted = dealt(queries, "q_block", deep, wide, (1, deep))
+    found = candidates.groupBy("tile").cogroup(wanted.groupBy("tile")).applyInArrow(
+        _search(k), "q_block long, q_place long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("q_block", "q_place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

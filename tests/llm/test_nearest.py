@@ -32,6 +32,17 @@ def test_matches_brute_force_on_odd_rows(spark):
     assert found(nearest_vectors(df)) == brute(rows)
 
 
+def test_groups_of_blocks_and_queries_miss_nothing(spark, monkeypatch):
+    from martflow.llm import nearest
+
+    for name, size in (("BLOCK_VECTORS", 40), ("GROUP_BLOCKS", 3), ("GROUP_QUERIES", 20)):
+        monkeypatch.setattr(nearest, name, size)
+    random = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in random.normal(size=20)]) for i in range(900)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(nearest_vectors(df, every=10)) == brute(rows, every=10)
+
+
 def test_few_and_no_rows(spark):
     one = spark.createDataFrame([(0, [1.0])], "vec_id long, embedding array<float>")
     assert found(nearest_vectors(one)) == [] == found(nearest_vectors(one.limit(0)))
