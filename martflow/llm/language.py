@@ -96,10 +96,11 @@ def _best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
     begin, length = first[:-1][order], counts[order]
     longest = int(length[0]) if len(length) else 0
     live = np.searchsorted(-length, -np.arange(longest), "left")  # texts longer than t words
-    came = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    number = np.min_scalar_type(scores.shape[1])  # small, but wide enough for every language
+    came = np.zeros(scores.shape, number)
+    own = np.arange(scores.shape[1], dtype=number)
     best = scores[begin[:live[0]]].copy() if longest else scores[:0]
-    ends = np.zeros(len(order), np.uint8)
+    ends = np.zeros(len(order), number)
     for t in range(1, longest):
         n = live[t]
         if n < len(best):
@@ -112,7 +113,7 @@ def _best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
         came[at] = np.where(stay, own, top[:, None])
         best = np.where(stay, best, switched[:, None]) + scores[at]
     ends[:len(best)] = best.argmax(1)
-    path = np.zeros(len(scores), np.uint8)
+    path = np.zeros(len(scores), number)
     now = ends.copy()
     for t in range(longest - 1, -1, -1):
         n = live[t]

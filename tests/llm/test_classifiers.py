@@ -2,7 +2,9 @@
 
 import random
 
-from martflow.llm.language import label_languages, learn_languages
+import numpy as np
+
+from martflow.llm.language import _best_path, label_languages, learn_languages
 from martflow.llm.quality import learn_quality, score_quality
 from martflow.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -29,6 +31,12 @@ def test_languages(spark):
     assert {r.lang_pred for r in label_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_more_languages_than_a_byte_can_number():
+    scores = np.zeros((3, 300), np.float32)
+    scores[:, 299] = 1
+    assert list(_best_path(scores, np.array([0, 1, 3]), 2.0)) == [299] * 3
+
+
 def test_toxicity(spark):
     rows = [(t, 0) for t in texts(80, ENGLISH, 1)] + [(t, 1) for t in texts(80, ENGLISH, 2, ["idiot"])] + [(None, 1), ("x", None)]
     model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
