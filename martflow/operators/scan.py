@@ -50,22 +50,33 @@ def previous_value(df: DataFrame, key: list[str], order: list[str], value: str,
             .drop("_lag", "_rn", "_carry", "_chunk"))
 
 
-def running_min(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
-                chunk_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add ``out``: minimum of ``value`` over the key's rows up to this one."""
+def _running_extreme(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
+                     chunk_col: str, chunk: int, extreme, pick) -> DataFrame:
     d = with_chunk(df, chunk_col, chunk)
     w = (Window.partitionBy(*key, "_chunk").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_within", F.min(value).over(w))
-    mins = d.groupBy(*key, "_chunk").agg(F.min(value).alias("_m"))
+    d = d.withColumn("_within", extreme(value).over(w))
+    extremes = d.groupBy(*key, "_chunk").agg(extreme(value).alias("_m"))
     wc = (Window.partitionBy(*key).orderBy("_chunk")
           .rowsBetween(Window.unboundedPreceding, -1))
-    carry = mins.select(*key, "_chunk", F.min("_m").over(wc).alias("_carry"))
+    carry = extremes.select(*key, "_chunk", extreme("_m").over(wc).alias("_carry"))
     d = _join_carry(d, carry, key)
-    return (d.withColumn(out, F.least(F.col("_within"), F.col("_carry")))
+    return (d.withColumn(out, pick(F.col("_within"), F.col("_carry")))
             .drop("_within", "_carry", "_chunk"))
 
 
+def running_min(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
+                chunk_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: minimum of ``value`` over the key's rows up to this one."""
+    return _running_extreme(df, key, order, value, out, chunk_col, chunk, F.min, F.least)
+
+
+def running_max(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
+                chunk_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: maximum of ``value`` over the key's rows up to this one."""
+    return _running_extreme(df, key, order, value, out, chunk_col, chunk, F.max, F.greatest)
+
+
 def running_count(df: DataFrame, key: list[str], order: list[str], out: str,
                   chunk_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Add ``out``: 1-based position of the row among its key's rows."""

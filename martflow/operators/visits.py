@@ -15,9 +15,10 @@ PURCHASE_STEPS = ("good_detail", "cart", "trade", "payment")
 _CHUNK_MS = 1 << 24  # a busy device's logs are scanned in ranges of about five hours
 
 
-def numbered_logs(raw: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame:
+def numbered_logs(raw: DataFrame, gap_minutes: float = GAP_MINUTES, more: tuple[str, ...] = ()) -> DataFrame:
     """Launch and page logs with the number of their device's visit: ``(mid, visit_no, ts,
-    msg_offset, is_start, page_id)``. Uploads of one body count once.
+    msg_offset, is_start, page_id)`` and ``more`` fields of the log. Uploads of one body
+    count once.
 
     A launch starts a visit, and so does a page after more than ``gap_minutes`` without
     logs. Both the time of the previous log and the running number come from chunked
@@ -25,7 +26,7 @@ def numbered_logs(raw: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame
     """
     logs = (parse_app_log(raw, keep=("msg_offset", "body")).where("ok AND (is_start OR page_id IS NOT NULL)")
             .groupBy(F.sha2("body", 256).alias("upload"))
-            .agg(F.min("msg_offset").alias("msg_offset"), F.any_value(F.struct("mid", "ts", "is_start", "page_id")).alias("r"))
+            .agg(F.min("msg_offset").alias("msg_offset"), F.any_value(F.struct("mid", "ts", "is_start", "page_id", *more)).alias("r"))
             .select("msg_offset", "r.*"))
     order = ["ts", "msg_offset"]
     logs = scan.previous_value(logs, ["mid"], order, "ts", "_previous", "ts", _CHUNK_MS)

@@ -29,6 +29,25 @@ def overwrite_days(df: DataFrame, table: str, days: list[str] | None = None) ->
      .partitionBy("dt").parquet(table))
 
 
+def _newest_version(spark: SparkSession, table: str, mark: str = "") -> int:
+    """The highest version of ``table`` that holds a file ``mark``; 0 if there is none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*{mark}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = [f.getPath().toString() for f in found or []]
+    return max((int(path.removesuffix(mark).rpartition("=")[2]) for path in paths), default=0)
+
+
+def write_version(df: DataFrame, table: str) -> None:
+    """Replace a table as a whole: readers see its old rows until all new ones are written.
+    Older versions, and those that a failure left incomplete, stay for the retention
+    policy to remove."""
+    df.write.parquet(f"{table}/version={_newest_version(df.sparkSession, table) + 1}")
+
+
+def read_newest_version(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(f"{table}/version={_newest_version(spark, table, '/_SUCCESS')}")
+
+
 def backfill_daily_devices(spark: SparkSession, folder: str, table: str,
                            days: list[str] | None = None, zone: str = "UTC") -> None:
     """Recompute the daily first-launch table from the whole app log, late logs

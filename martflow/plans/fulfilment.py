@@ -16,7 +16,7 @@ from martflow.streaming import history_jobs as HJ
 _LOGS = ("maxwell_log", "fulfil_log")
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
+def change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, _LOGS[0]).unionByName(read_table(spark, folder, _LOGS[1]))
 
 
@@ -45,13 +45,13 @@ def dimension_history_build(spark: SparkSession, folder: str, work_dir: str | No
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per day of creation by their latest status."""
-    changes = Ft.fact_changes(_feed(spark, folder), "order_info", ("insert", "update"))
+    changes = Ft.fact_changes(change_feed(spark, folder), "order_info", ("insert", "update"))
     return Ft.status_funnel(Ft.order_lifecycle(changes))
 
 
 def payment_vs_order_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose payments do not add up to their price, and those where they do."""
-    feed, ops = _feed(spark, folder), ("insert", "update", "delete")
+    feed, ops = change_feed(spark, folder), ("insert", "update", "delete")
     return Ft.reconcile_payments(Ft.current_rows(Ft.fact_changes(feed, "order_info", ops)),
                                  Ft.current_rows(Ft.fact_changes(feed, "payment_info", ops)))
 
