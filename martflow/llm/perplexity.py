@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martflow.llm.shared import SPACED_WORD, Words, chunks, document_table, fold, materialize, mix, text_bytes
 
 CHUNK_BYTES = 4 << 20  # text whose n-grams are sent together
+PART_BYTES = 32 << 20  # text behind one part of a model; its arrays take about 15 times that
 PRIOR = 50.0  # how many observations the probability of a word alone is worth after another
 _END = np.uint64(0x5851F42D4C957F2D)  # ends each text, and stands before the next
 
@@ -284,8 +285,10 @@ def _score(buckets: int, prior: float, carried: int):
     return run
 
 
-def _buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _buckets(source: DataFrame) -> int:
+    """How many parts a model has: as many as tasks, and more if they would be too large."""
+    size = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
 
 def _source(docs: DataFrame, carry: list[str], text: str, learn: Column) -> DataFrame:
@@ -295,14 +298,14 @@ def _source(docs: DataFrame, carry: list[str], text: str, learn: Column) -> Data
 
 
 def train_language_model(docs: DataFrame, text: str = "text") -> DataFrame:
-    """A model of ``docs`` as a table on shared storage, one row for each of as many parts as
-    there are shuffle partitions.
+    """A model of ``docs`` as a table on shared storage, one row for each part of the n-grams.
 
     Words are lower-case (A-Z) and separated by white space; each text, null and empty
     ones too, ends with a token of its own. A part is a trie: sorted word pairs, and for each
     the words that follow it, in Elias-Fano form with smoothed probabilities of one byte.
     """
-    messages = _source(docs, [], text, F.lit(True)).mapInArrow(_send(_buckets(docs)), _MESSAGE)
+    source = _source(docs, [], text, F.lit(True))
+    messages = source.mapInArrow(_send(_buckets(source)), _MESSAGE)
     return materialize(messages.groupBy("bucket").applyInArrow(_build, _MODEL), "language-model")
 
 
@@ -339,7 +342,8 @@ def learn_and_score(docs: DataFrame, learn: Column, carry: list[str], text: str
 
     The n-grams of a text are sent once, both to be counted and to be looked up.
     """
-    source, buckets = _source(docs, carry, text, learn), _buckets(docs)
+    source = _source(docs, carry, text, learn)
+    buckets = _buckets(source)
     answers = source.mapInArrow(_send(buckets), _MESSAGE).groupBy("bucket").applyInArrow(_learn_and_answer, _ANSWER)
     return _scores(source, carry, answers, buckets, prior)
 
