@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.shared import (SPACED_WORD, Words, byte_classes, chunks, document_table,
+from martflow.llm.shared import (SPACED_WORD, Words, byte_classes, chunks, document_table, fold,
                                  materialize, sample_labels)
 
 SAMPLE_ROWS = 10_000  # labelled texts of each class that the text classifier is fitted on
@@ -143,8 +143,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray, levels: list[list[str]]
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of each document, and whether it is good enough to keep."""
+    """The quality of each document, and whether it is good enough to keep, learned from the
+    labelled ones of four folds of five."""
     docs = document_table(spark, folder)
-    sample = sample_labels(document_table(spark, folder, "labels"), "quality", SAMPLE_ROWS)
+    labels = document_table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    sample = sample_labels(labels, "quality", SAMPLE_ROWS)
     weights = learn_quality(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-    return score_quality(docs, weights).withColumn("keep", F.col("quality_score") >= 0.5)
+    return score_quality(docs, weights).select(
+        "*", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), (F.col("quality_score") >= 0.5).alias("keep"))
