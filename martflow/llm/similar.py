@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.components import connected_components
@@ -27,6 +27,7 @@ _MEMBER_SCHEMA = "region long, set_id long, size long, keys array<long>, shingle
 _SLOT_BITS = 24
 _PART_BITS = 14  # slots counted in one group
 _SHORT = np.uint64(24)  # bits that keys and names of sets do without where only their number matters
+_NEED = (1 << 23) - 1  # the most keys a partner can be asked to share
 
 
 def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,30 +136,56 @@ def frequency_levels(source: DataFrame, size: int) -> np.ndarray:
 
 
 def _keys(size: int, percent: int, levels):
+    """The keys of every set. ``side`` holds the first 40 bits of its id, whether it is the
+    larger set of a pair (one bit), and how many keys a partner shares at least (23 bits)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             values, owner = shingle_sets(Words(data, offsets, SPACED_WORD), size)
-            keys, groups, _ = region_keys(values, owner, rows.num_rows, percent, levels.value)
-            ids = _set_ids(values, owner, rows.num_rows) >> _SHORT
+            keys, groups, need = region_keys(values, owner, rows.num_rows, percent, levels.value)
+            sides = np.repeat((_set_ids(values, owner, rows.num_rows) >> _SHORT) << _SHORT, 2)
+            sides |= np.minimum(need, _NEED).astype(np.uint64)
+            sides[1::2] |= np.uint64(_NEED + 1)
             yield pa.RecordBatch.from_arrays([pa.array(((keys << _SHORT) >> _SHORT).view(np.int64)),
-                                              pa.array(ids[groups // 2].view(np.int64))], names=["key", "part_id"])
+                                              pa.array(sides[groups].view(np.int64))], names=["key", "side"])
     return run
 
 
-def _members(size: int, percent: int, levels, shared, carried: int):
+def _met_sets(source: DataFrame, size: int, percent: int, levels) -> DataFrame:
+    """Links (``part_id``, ``first``) that connect all sets which may be alike, by the first
+    40 bits of their ids: those that share enough keys with others.
+
+    Keys are counted where they meet and not looked up in a filter: a set has so many that
+    the errors of any filter of fixed size would soon let every set through.
+    """
+    part = F.shiftrightunsigned("side", int(_SHORT))
+    keys = source.select("text").mapInArrow(_keys(size, percent, levels), "key long, side long")
+    same_key = Window.partitionBy("key")
+    shared = materialize(keys.select("key", "side", F.min(part).over(same_key).alias("low"), F.max(part).over(same_key).alias("high"))
+                         .where("low < high").select("key", "side").distinct(), "shared-keys")
+    enough = shared.groupBy("side").count().where(F.col("count") >= F.col("side").bitwiseAND(_NEED)).select("side")
+    by_key = shared.join(enough, "side", "left_semi").select("key", part.alias("part_id"))
+    first = by_key.groupBy("key").agg(F.min("part_id").alias("first"), F.max("part_id").alias("last")).where("first < last")
+    return by_key.join(first, "key").where("part_id != first").select("part_id", "first").distinct()
+
+
+def _members(size: int, percent: int, levels, met, carried: int):
+    """The set of each text; keys and shingles only of those that may have ``met`` others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             n = rows.num_rows
             values, owner = shingle_sets(Words(data, offsets, SPACED_WORD), size)
-            keys, groups, need = region_keys(values, owner, n, percent, levels.value)
-            met = in_filter(shared.value, keys)
-            met &= (np.bincount(groups[met], minlength=2 * n) >= need)[groups]
-            keys, hits = keys[met], np.bincount(groups[met] // 2, minlength=n)
-            kept = (hits > 0)[owner]
+            ids, sizes = _set_ids(values, owner, n), np.bincount(owner, minlength=n)
+            open_sets = in_filter(met.value, ids >> _SHORT) & (sizes > 0)
+            kept = open_sets[owner]
+            # Keys are needed for open sets only, so they are found among their shingles.
+            number = np.cumsum(open_sets) - 1
+            keys, groups, _ = region_keys(values[kept], number[owner[kept]], int(open_sets.sum()), percent, levels.value)
+            hits = np.zeros(n, np.int64)
+            hits[open_sets] = np.bincount(groups // 2, minlength=int(open_sets.sum()))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns[:carried], pa.array(_set_ids(values, owner, n).view(np.int64)),
-                 pa.array(np.bincount(owner, minlength=n)), nested(pa.array(keys.view(np.int64)), hits),
-                 nested(pa.array(values[kept].view(np.int64)), np.bincount(owner[kept], minlength=n))],
+                [*rows.columns[:carried], pa.array(ids.view(np.int64)), pa.array(sizes),
+                 nested(pa.array(keys.view(np.int64)), hits),
+                 nested(pa.array(values[kept].view(np.int64)), np.where(open_sets, sizes, 0))],
                 names=[*rows.schema.names[:carried], "set_id", "n_shingles", "keys", "shingles"])
     return run
 
@@ -341,21 +368,18 @@ def group_similar(docs: DataFrame, carry: list[str], shingle_words: int = 5, per
                          F.col(text).cast("string").alias("text"))
     context = docs.sparkSession.sparkContext
     levels = context.broadcast(frequency_levels(source, shingle_words))
-    met = (source.select("text").mapInArrow(_keys(shingle_words, percent, levels), "key long, part_id long")
-           .groupBy("key").agg(F.min("part_id").alias("low"), F.max("part_id").alias("high")).where("low < high"))
-    shared = context.broadcast(membership_filter(met, "key"))
+    near = materialize(_met_sets(source, shingle_words, percent, levels), "met-sets")
+    regions = materialize(connected_components(near, "part_id", "first"), "regions")
+    met = context.broadcast(membership_filter(regions, "node"))
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in source.schema.fields[:-1])
     base = materialize(source.mapInArrow(
-        _members(shingle_words, percent, levels, shared, len(carry)),
+        _members(shingle_words, percent, levels, met, len(carry)),
         f"{schema}set_id long, n_shingles long, keys array<long>, shingles array<long>"), "shingle-sets")
 
-    by_key = base.where(F.size("keys") > 0).select("set_id", F.explode("keys").alias("key")).distinct()
-    first = by_key.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    near = by_key.join(first, "key").where("set_id != first").select("set_id", "first").distinct()
-    regions = connected_components(near, "set_id", "first")
     open_sets = base.where(F.size("keys") > 0).groupBy("set_id")
     places = open_sets.agg(F.first("n_shingles").alias("size")).join(
-        regions.select(F.col("node").alias("set_id"), F.col("component").alias("region")), "set_id")
+        regions.select(F.col("node"), F.col("component").alias("region")),
+        F.shiftrightunsigned("set_id", int(_SHORT)) == F.col("node")).drop("node")
     sets = open_sets.agg(F.first(F.struct(F.col("n_shingles").alias("size"), "keys", "shingles")).alias("set")).select(
         "set_id", "set.*")
     links = _regions(sets, materialize(places, "regions"), percent).groupBy("region").applyInArrow(

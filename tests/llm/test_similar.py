@@ -63,3 +63,15 @@ def test_components(spark):
 def test_documents_table(spark, small_dir):
     docs = [tuple(r) for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").collect()]
     assert sorted(map(tuple, similar.similar_documents(spark, small_dir).collect()), key=str) == plain_similar(docs, 3, 90)
+
+
+def test_filter_holds_sets_and_not_their_shingles(spark, monkeypatch):
+    # A set has hundreds of keys: a filter of keys fills up long before one of sets does.
+    entries, build = [], similar.membership_filter
+    monkeypatch.setattr(similar, "membership_filter", lambda df, column: (entries.append(df.count()), build(df, column))[1])
+    r, docs = random.Random(8), []
+    for i in range(20):
+        text = [f"w{r.randrange(100_000)}" for _ in range(600)]
+        docs += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:-1]))]
+    assert found(spark, docs, 3, 90) == plain_similar(docs, 3, 90)
+    assert entries and max(entries) <= len(docs)
