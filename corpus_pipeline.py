@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from martflow.llm.decontaminate import find_passages
 from martflow.llm.language import MIN_SHARE, UNKNOWN, label_languages, learn_languages
 from martflow.llm.mixing import mix_sources, target_weights
 from martflow.llm.pii import find_personal_data, redact
-from martflow.llm.shared import document_table, materialize
+from martflow.llm.shared import document_table, in_filter, materialize, membership_filter
 from martflow.llm.similar import group_similar
 
 
@@ -25,12 +26,20 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Texts without words have nothing in common and all stay.
     """
     found = materialize(group_similar(docs.withColumn("text_key", F.xxhash64("text")), ["text_key"]), "similar-texts")
-    kept = found.where("group_id is not null").groupBy("group_id").agg(F.min("text_key").alias("kept_key")).select("kept_key")
+    groups = found.where("group_id is not null").groupBy("group_id").agg(
+        F.min("text_key").alias("kept_key"), F.count(F.lit(1)).alias("rows"))
+    company = found.join(groups.where("rows > 1"), "group_id", "left_semi")
+    bits = spark.sparkContext.broadcast(membership_filter(company, "text_key"))
+
+    @F.pandas_udf("boolean")
+    def may_have_company(keys: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(bits.value, keys.to_numpy()))
+
+    # Only texts that may have others in their group move; all others stay where they are.
     has_words = F.coalesce(docs["text"].rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
-    keyed = docs.withColumn("kept_key", F.xxhash64("text"))
-    # Copies are reduced to one before texts move, so a large group of them is no burden.
-    single = keyed.where(has_words).join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"])
-    return single.select(*docs.columns).union(docs.where(~has_words))
+    keyed = docs.withColumn("kept_key", F.xxhash64("text")).withColumn("moves", may_have_company("kept_key") & has_words)
+    single = keyed.where("moves").join(groups.select("kept_key"), "kept_key", "left_semi").dropDuplicates(["kept_key"])
+    return single.select(*docs.columns).union(keyed.where("not moves").select(*docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,3 +38,14 @@ def test_short_benchmark_items_drop_only_their_copies(spark, tmp_path):
             (5, "a long text about " + passage + " and much more " * 20), (6, "nothing of it"), (7, None), (8, "the " * 9 + "end " * 10)]
     out = corpus_pipeline.drop_benchmark_texts(spark, spark.createDataFrame(docs, "doc_id int, text string"), str(tmp_path))
     assert sorted(r.doc_id for r in out.collect()) == [1, 4, 6, 7, 8]
+
+
+def test_only_texts_with_others_in_their_group_move(spark, small_dir, monkeypatch):
+    moved, build = [], corpus_pipeline.membership_filter
+    monkeypatch.setattr(corpus_pipeline, "membership_filter",
+                        lambda df, column: (moved.append({r[0] for r in df.select(column).collect()}), build(df, column))[1])
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0], texts[1] + " more"])), "doc_id int, text string")
+    left = corpus_pipeline.keep_one_of_similar(spark, docs, small_dir).collect()
+    assert len(left) == 5 and {r.text[0] for r in left} == set("abcde")
+    assert [len(keys) for keys in moved] == [3]
