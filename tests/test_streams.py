@@ -17,10 +17,11 @@ from martflow.operators import windows as W
 from martflow.plans import commerce as PC
 from martflow.plans import streams as PS
 from martflow.sources.sensor import valid_readings
-from martflow.sources.tables import read_table, table_path
+from martflow.sources.tables import read_table, stream_table, table_path
 from martflow.streaming import activity_jobs as AJ
 from martflow.streaming import cdc_jobs as CJ
 from martflow.streaming import replay as RP
+from martflow.streaming import runner
 from martflow.streaming import sensor_jobs as SJ
 from martflow.streaming import text_jobs as TJ
 
@@ -370,3 +371,13 @@ def test_a_failed_merge_leaves_the_table_alone(spark):
     assert table() == [("a", 1.0, 1), ("b", 2.0, 2)]
     merge_rows(rows(("a", 3.0, 3), ("c", 4.0, 4), ("b", 0.0, 1)), url, "latest", "id", "line_no")
     assert table() == [("a", 3.0, 3), ("b", 2.0, 2), ("c", 4.0, 4)]
+
+
+def test_a_large_micro_batch_is_dealt_to_more_tasks_than_cores(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 50)
+    sizes = []
+    runner.run_available(stream_table(spark, table_path(small_dir, "app_log"), "app_log"), str(tmp_path / "checkpoint"),
+                         lambda df, _: sizes.extend(r[0] for r in df.groupBy(F.spark_partition_id()).count().select("count").collect()),
+                         spread_key="msg_offset")
+    assert sum(sizes) == read_table(spark, small_dir, "app_log").count()
+    assert max(sizes) <= 100
