@@ -66,3 +66,15 @@ def test_rerun_replaces_only_its_days(spark, small_dir):
     want = sorted(tuple(r) for r in full.collect())
     again = P.sku_daily_stats_build(spark, small_dir, days=[want[0][0]], table=table)
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_event_records_are_written_by_more_tasks_than_cores(spark, small_dir, tmp_path, monkeypatch):
+    from martflow.streaming import event_jobs, runner
+
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 50)
+    out = tmp_path / "out"
+    event_jobs.run_event_split(spark, f"{small_dir}/app_log.parquet", str(out), str(tmp_path / "checkpoint"))
+    folders = {}
+    for file in (out / "records").rglob("*.parquet"):
+        folders[file.parent] = folders.get(file.parent, 0) + 1
+    assert max(folders.values()) > spark.sparkContext.defaultParallelism
