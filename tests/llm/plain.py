@@ -97,7 +97,7 @@ def similar(docs: list[tuple], n: int, percent: int) -> list[tuple]:
 
 
 def without_repeats(docs: list[tuple], size: int = 400) -> list[tuple]:
-    """Per document its id, bytes, bytes removed, runs removed and the hash of the rest."""
+    """Per document its id, bytes, bytes removed, runs removed, the hash of the rest and its text."""
     from collections import Counter
     from hashlib import sha256
 
@@ -111,5 +111,5 @@ def without_repeats(docs: list[tuple], size: int = 400) -> list[tuple]:
                 gone[i:i + size] = b"\1" * size
         runs = sum(gone[i] and not (i and gone[i - 1]) for i in range(len(t)))
         kept = bytes(b for b, g in zip(t, gone) if not g)
-        out.append((doc_id, len(t), sum(gone), runs, sha256(kept).hexdigest()))
+        out.append((doc_id, len(t), sum(gone), runs, sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     return sorted(out, key=str)

@@ -51,6 +51,15 @@ def test_equal_texts_in_partitions_of_their_own(spark):
     assert [r[:4] for r in got[3:]] == [(i, len(long), len(long), 1) for i in (4, 5)]
 
 
+def test_each_document_returns_with_the_text_that_is_left(spark, tmp_path):
+    r = random.Random(8)
+    passage, *own = ("".join(r.choices("abcdefgh é", k=n)) for n in (600, 300, 200, 700))
+    docs = [(1, own[0] + "|" + passage + "|" + own[1]), (2, "|" + passage + "|"), (3, own[2]), (4, passage[:100]), (5, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.text for r in repeats.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert got == {1: own[0] + own[1], 2: "", 3: own[2], 4: passage[:100], 5: ""}
+
+
 def test_empty_table(spark):
     assert found(repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"])) == []
 
