@@ -78,3 +78,19 @@ def test_event_records_are_written_by_more_tasks_than_cores(spark, small_dir, tm
     for file in (out / "records").rglob("*.parquet"):
         folders[file.parent] = folders.get(file.parent, 0) + 1
     assert max(folders.values()) > spark.sparkContext.defaultParallelism
+
+
+def test_one_large_row_group_is_split_among_tasks(spark, small_dir, tmp_path, monkeypatch):
+    from martflow.streaming import event_jobs, runner
+
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 200)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        out = tmp_path / "out"
+        event_jobs.run_event_split(spark, f"{small_dir}/app_log.parquet", str(out), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    folders = {}
+    for file in (out / "records").rglob("*.parquet"):
+        folders[file.parent] = folders.get(file.parent, 0) + 1
+    assert max(folders.values()) > 1
